@@ -25,3 +25,22 @@ def unmapped_label_listing(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("rede")
         .agg(F.count("*").cast("bigint").alias("rows"))
     )
+
+
+# Reference SQL (DuckDB dialect); goal columns cover 2024-2030.
+GOAL_YEAR_CHECK_SQL = """
+SELECT ano, count(*)::BIGINT AS rows,
+       CASE WHEN ano IS NULL THEN 'null_year'
+            WHEN ano < 2024 THEN 'before_goals'
+            WHEN ano BETWEEN 2024 AND 2030 THEN 'ok'
+            ELSE 'no_goal_column' END AS status
+FROM meta_alfabetizacao_municipio
+GROUP BY ano
+"""
+
+UNMAPPED_LABEL_SQL = """
+SELECT rede, count(*)::BIGINT AS rows
+FROM meta_alfabetizacao_municipio
+WHERE rede IS NULL OR rede NOT IN ('Municipal', 'Pública')
+GROUP BY rede
+"""

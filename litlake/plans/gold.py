@@ -200,3 +200,46 @@ def gold_rebuild_year(spark: SparkSession, source_dir: str, year: int = 2025) ->
     publish_attainment(goals, clean, lake)
     publish_attainment(goals, clean, lake, year=year)
     return read_gold(spark, lake, ATTAINMENT)
+
+
+# Reference SQL (DuckDB dialect) for the analytic tables, over the source tables
+# registered as views under their own names. Goal columns cover 2024-2030.
+GOAL_ATTAINMENT_SQL = """
+WITH clean AS (
+    SELECT m.id_municipio, m.ano, m.rede, d.sigla_uf
+    FROM municipio m
+    LEFT JOIN diretorio_municipio d ON m.id_municipio IS NOT DISTINCT FROM d.id_municipio
+), goals AS (
+    SELECT g.id_municipio, g.ano,
+           CASE WHEN g.rede = 'Municipal' THEN '3' WHEN g.rede = 'Pública' THEN '6' END AS code,
+           CASE WHEN isnan(g.taxa_alfabetizacao) THEN NULL ELSE g.taxa_alfabetizacao END AS rate,
+           CASE g.ano
+               WHEN 2024 THEN g.meta_alfabetizacao_2024 WHEN 2025 THEN g.meta_alfabetizacao_2025
+               WHEN 2026 THEN g.meta_alfabetizacao_2026 WHEN 2027 THEN g.meta_alfabetizacao_2027
+               WHEN 2028 THEN g.meta_alfabetizacao_2028 WHEN 2029 THEN g.meta_alfabetizacao_2029
+               WHEN 2030 THEN g.meta_alfabetizacao_2030 END AS raw_goal
+    FROM meta_alfabetizacao_municipio g
+), picked AS (
+    SELECT *, CASE WHEN isnan(raw_goal) THEN NULL ELSE raw_goal END AS goal FROM goals
+)
+SELECT p.id_municipio, c.sigla_uf, p.ano, p.rate AS indicador_alfabetizacao, p.goal AS meta_do_ano,
+       CASE WHEN p.goal IS NULL THEN NULL WHEN p.rate >= p.goal THEN TRUE ELSE FALSE END AS bateu_meta
+FROM picked p
+LEFT JOIN clean c
+  ON p.id_municipio IS NOT DISTINCT FROM c.id_municipio
+ AND p.ano IS NOT DISTINCT FROM c.ano
+ AND p.code IS NOT DISTINCT FROM c.rede
+"""
+
+MUNICIPAL_INDICATOR_SQL = f"""
+SELECT id_municipio, sigla_uf, ano, indicador_alfabetizacao FROM ({GOAL_ATTAINMENT_SQL}) a
+"""
+
+STATE_TREND_SQL = f"""
+SELECT sigla_uf, ano, avg(indicador_alfabetizacao) AS indicador_alfabetizacao
+FROM ({GOAL_ATTAINMENT_SQL}) a
+WHERE sigla_uf IS NOT NULL AND ano IS NOT NULL
+GROUP BY sigla_uf, ano
+"""
+
+YEAR_SLICE_SQL = f"SELECT * FROM ({GOAL_ATTAINMENT_SQL}) a WHERE ano = 2024"

@@ -105,3 +105,19 @@ def silver_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "silver-municipality")
     promote_municipality(src.municipio, src.diretorio_municipio, lake)
     return scan_layer(spark, lake.clean("municipio"))
+
+
+# Reference SQL (DuckDB dialect) for the clean tables that pass their key check.
+CLEAN_STATE_SQL = "SELECT * FROM uf"
+
+CLEAN_GOALS_SQL = """
+SELECT 'meta_alfabetizacao_brasil' AS table_name, count(*)::BIGINT AS rows FROM meta_alfabetizacao_brasil
+UNION ALL SELECT 'meta_alfabetizacao_uf', count(*)::BIGINT FROM meta_alfabetizacao_uf
+UNION ALL SELECT 'meta_alfabetizacao_municipio', count(*)::BIGINT FROM meta_alfabetizacao_municipio
+"""
+
+CLEAN_MUNICIPALITY_SQL = """
+SELECT m.*, d.sigla_uf
+FROM municipio m
+LEFT JOIN diretorio_municipio d ON m.id_municipio IS NOT DISTINCT FROM d.id_municipio
+"""
