@@ -15,7 +15,7 @@ from litlake.operators.quality import key_profile, null_profile, table_shape
 from litlake.plans.domain import MUNICIPAL_KEY, NATIONAL_GOAL_KEY, STATE_KEY, STUDENT_KEY, Sources
 from litlake.plans.territory import with_match_flag
 from litlake.sources.catalog import read_source
-from litlake.streaming.events import decode_payloads
+from litlake.streaming.events import STUDENT_PAYLOAD_SCHEMA, decode_payloads
 
 # Tables covered by the shape and null profiles, in report order.
 PROFILED_TABLES = (
@@ -54,7 +54,7 @@ CODED_COLUMNS = (
 )
 
 # A centroid is POINT(<longitude> <latitude>) with decimal numbers.
-POINT_PATTERN = r"^POINT *\((-?[0-9]+(?:\.[0-9]+)?) +(-?[0-9]+(?:\.[0-9]+)?)\)$"
+POINT_PATTERN = r"^POINT *\((-?[0-9]+(?:\.[0-9]+)?) +(-?[0-9]+(?:\.[0-9]+)?)\)\z"
 
 # Level shares are not collected in this year.
 NO_LEVEL_SHARES_YEAR = 2023
@@ -79,6 +79,21 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def duplicate_key_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every (id_aluno, ano) carried by more than one student event, with copies and distinct payloads.
+
+    One grouped pass over the decoded log; map-side partial aggregation keeps a
+    hot key to one row per task before the shuffle.
+    """
+    decoded = decode_payloads(Sources(spark, source_dir).alunos_eventos)
+    row = F.struct(*[F.col(f"`{c}`") for c in decoded.columns])
+    return (
+        decoded.groupBy(*STUDENT_KEY)
+        .agg(F.count("*").cast("bigint").alias("copies"), F.count_distinct(row).cast("bigint").alias("distinct_payloads"))
+        .where(F.col("copies") > 1)
+    )
+
+
 def bridge_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, distinct codes, repeated codes and rows without a state of the municipal directory."""
     directory = Sources(spark, source_dir).diretorio_municipio
@@ -226,6 +241,21 @@ DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
     _key_sql(t, k, _DECODED_EVENTS if t == "alunos_eventos" else None) for t, k in TABLE_KEYS
 )
 
+def _payload_field_sql(field) -> str:
+    sql_type = {"bigint": "BIGINT", "double": "DOUBLE"}.get(field.dataType.simpleString())
+    if sql_type is None:
+        return f"json_extract_string(data, '$.{field.name}') AS {field.name}"
+    return f"TRY_CAST(json_extract(data, '$.{field.name}') AS {sql_type}) AS {field.name}"
+
+
+_DECODED_PAYLOADS = "(SELECT " + ", ".join(_payload_field_sql(f) for f in STUDENT_PAYLOAD_SCHEMA.fields) + " FROM alunos_eventos)"
+
+DUPLICATE_KEY_LISTING_SQL = f"""
+SELECT id_aluno, ano, count(*)::BIGINT AS copies, count(DISTINCT e)::BIGINT AS distinct_payloads
+FROM {_DECODED_PAYLOADS} e
+GROUP BY id_aluno, ano HAVING count(*) > 1
+"""
+
 BRIDGE_PROFILE_SQL = """
 SELECT count(*)::BIGINT AS rows, count(DISTINCT id_municipio)::BIGINT AS distinct_ids,
        (SELECT count(*) FROM (SELECT id_municipio FROM diretorio_municipio WHERE id_municipio IS NOT NULL
