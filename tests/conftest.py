@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -54,6 +55,8 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone().replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
