@@ -20,6 +20,7 @@ from litlake.streaming.events import (
     decode_payloads,
     land_one_batch_then_stop,
     land_until_drained,
+    publish_events,
     read_log_stream,
     store_log_segments,
 )
@@ -27,6 +28,10 @@ from litlake.streaming.events import (
 RAW_STUDENTS = "alunos"
 # Records read by one micro-batch when landing is rate-limited.
 BATCH_RECORDS = 1000
+# Students in the repeatable sample, the first ones by (id_aluno, ano).
+SAMPLE_STUDENTS = 3000
+# Shards of a published student log.
+LOG_SHARDS = 4
 
 
 def _source_log_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,6 +137,37 @@ def ingest_source_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(landed, "table_name string, rows bigint")
 
 
+def _published_log(spark: SparkSession, students: DataFrame, label: str) -> DataFrame:
+    lake = Lake.fresh(spark, label)
+    log_uri = f"{lake.bronze}/_log/{RAW_STUDENTS}_published"
+    publish_events(students, "id_municipio", log_uri, shards=LOG_SHARDS)
+    return scan_layer(spark, log_uri).select("partition_key", "data")
+
+
+def publish_student_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append every student row as a keyed JSON event to a sharded log; the events logged.
+
+    The partition key is the municipality code, so one municipality's events
+    share a shard; the payload holds every column, nulls written out.
+    """
+    return _published_log(spark, read_source(spark, source_dir, RAW_STUDENTS), "publish-students")
+
+
+def student_sample(students: DataFrame, size: int = SAMPLE_STUDENTS) -> DataFrame:
+    """The first ``size`` students by (id_aluno, ano): a repeatable sample.
+
+    Spark keeps a running top-``size`` per task and merges those, so only
+    ``size`` rows per task ever leave the scan.
+    """
+    return students.orderBy("id_aluno", "ano").limit(size)
+
+
+def publish_student_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the repeatable 3,000-student sample as keyed JSON events; the events logged."""
+    sample = student_sample(read_source(spark, source_dir, RAW_STUDENTS))
+    return _published_log(spark, sample, "publish-sample")
+
+
 # Reference SQL (DuckDB dialect) for the batch copies.
 SNAPSHOT_SQL = "SELECT * FROM municipio"
 

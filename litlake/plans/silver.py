@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from litlake.operators.joins import enrich_lookup
 from litlake.operators.quality import DuplicateKeyError, audit_null_attribute, key_profile
+from litlake.plans.bronze import stream_students_to_bronze
 from litlake.plans.domain import (
     GOAL_TABLES,
     MUNICIPAL_KEY,
@@ -107,6 +108,18 @@ def silver_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
     return scan_layer(spark, lake.clean("municipio"))
 
 
+def silver_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean students with their state, landed from the student stream.
+
+    Redelivered or re-published events repeat (id_aluno, ano), so on such a
+    log the job stops with DuplicateKeyError and writes nothing.
+    """
+    raw = stream_students_to_bronze(spark, source_dir)
+    lake = Lake.fresh(spark, "silver-students")
+    promote_students(raw, Sources(spark, source_dir).diretorio_municipio, lake)
+    return scan_layer(spark, lake.clean("alunos"))
+
+
 # Reference SQL (DuckDB dialect) for the clean tables that pass their key check.
 CLEAN_STATE_SQL = "SELECT * FROM uf"
 
