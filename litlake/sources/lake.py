@@ -57,6 +57,14 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path))
 
 
+def child_names(spark: SparkSession, uri: str) -> list[str]:
+    """Names of the entries directly under ``uri``; empty when it does not exist."""
+    fs, path = _fs_and_path(spark, uri)
+    if not fs.exists(path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
 def sink_overwrite(df: DataFrame, uri: str) -> None:
     """Replace an unpartitioned Parquet table.
 
