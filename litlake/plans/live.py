@@ -126,12 +126,11 @@ WATERMARK_KEYS = ("window_start", "window_end")
 
 def watermarked_hourly_counts(decoded: DataFrame) -> DataFrame:
     """Streaming aggregate per hourly arrival window; records a day behind the latest arrival are dropped."""
-    hour = F.window("arrival_ts", WINDOW)
     return (
         decoded.withWatermark("arrival_ts", WATERMARK_DELAY)
-        .groupBy(hour)
+        .groupBy(F.window("arrival_ts", WINDOW).alias("w"))
         .agg(F.count("*").cast("bigint").alias("records"))
-        .select(hour.start.alias("window_start"), hour.end.alias("window_end"), "records")
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
     )
 
 

@@ -87,3 +87,14 @@ def test_upsert_fails_on_a_used_repeated_code(spark, sf0001, tmp_path):
     except Exception as err:
         raised = "id_municipio" in str(err)
     assert raised
+
+
+def test_watermarked_counts_are_hourly_and_never_exceed_the_log(spark, sf0001):
+    got = live.stream_windowed_counts_with_watermark(spark, sf0001).collect()
+    assert got
+    total = read_source(spark, sf0001, "alunos_eventos").count()
+    assert sum(r.records for r in got) <= total
+    for r in got:
+        assert (r.window_end - r.window_start).total_seconds() == 3600
+        assert r.window_start.minute == 0 and r.window_start.second == 0 and r.window_start.microsecond == 0
+    assert len({r.window_start for r in got}) == len(got)
