@@ -34,19 +34,19 @@ SAMPLE_STUDENTS = 3000
 LOG_SHARDS = 4
 
 
-def _source_log_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_log_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The captured student log, read as a stream straight from the source folder."""
     return read_log_stream(spark, source_dir, file_glob=source_path("", STUDENT_EVENTS).lstrip("/"))
 
 
-def _segmented_log_stream(spark: SparkSession, source_dir: str, lake: Lake, max_records: int) -> DataFrame:
+def segmented_log_stream(spark: SparkSession, source_dir: str, lake: Lake, max_records: int) -> DataFrame:
     """The captured log re-stored as bounded segments, read one segment per micro-batch."""
     segments = f"{lake.bronze}/_log/{STUDENT_EVENTS}"
     store_log_segments(read_source(spark, source_dir, STUDENT_EVENTS), segments, max_records)
     return read_log_stream(spark, segments, max_files_per_trigger=1)
 
 
-def _raw_paths(lake: Lake) -> tuple[str, str]:
+def raw_student_paths(lake: Lake) -> tuple[str, str]:
     target = f"{lake.bronze}/{RAW_STUDENTS}"
     return target, f"{lake.bronze}/_checkpoints/{RAW_STUDENTS}"
 
@@ -58,16 +58,16 @@ def read_raw_students(spark: SparkSession, uri: str) -> DataFrame:
 def stream_students_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the student stream from its oldest record until drained; the raw table."""
     lake = Lake.fresh(spark, "stream-bronze")
-    target, checkpoint = _raw_paths(lake)
-    land_until_drained(decode_payloads(_source_log_stream(spark, source_dir)), target, checkpoint)
+    target, checkpoint = raw_student_paths(lake)
+    land_until_drained(decode_payloads(source_log_stream(spark, source_dir)), target, checkpoint)
     return read_raw_students(spark, target)
 
 
 def stream_bounded_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the student stream reading at most 1,000 records per micro-batch."""
     lake = Lake.fresh(spark, "stream-bounded")
-    target, checkpoint = _raw_paths(lake)
-    stream = _segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
+    target, checkpoint = raw_student_paths(lake)
+    stream = segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
     land_until_drained(decode_payloads(stream), target, checkpoint)
     return read_raw_students(spark, target)
 
@@ -78,8 +78,8 @@ def stream_progress_report(spark: SparkSession, source_dir: str) -> DataFrame:
     The progress rows are stored as a table beside the raw student table.
     """
     lake = Lake.fresh(spark, "stream-progress")
-    target, checkpoint = _raw_paths(lake)
-    stream = _segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
+    target, checkpoint = raw_student_paths(lake)
+    stream = segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(1 << 20))
     query = land_until_drained(decode_payloads(stream), target, checkpoint)
     progress = spark.createDataFrame(batch_progress(query), "batch_id bigint, num_input_rows bigint")
@@ -93,8 +93,8 @@ def stream_progress_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land one batch, stop, restart on the same checkpoint until drained, restart again."""
     lake = Lake.fresh(spark, "stream-resume")
-    target, checkpoint = _raw_paths(lake)
-    stream = decode_payloads(_segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS))
+    target, checkpoint = raw_student_paths(lake)
+    stream = decode_payloads(segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS))
     land_one_batch_then_stop(stream, target, checkpoint)
     land_until_drained(stream, target, checkpoint)
     land_until_drained(stream, target, checkpoint)
@@ -113,7 +113,7 @@ def full_reload_students(log: DataFrame, uri: str) -> None:
 def bronze_students_full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reread the whole student log as a batch and replace the raw table (run twice)."""
     lake = Lake.fresh(spark, "bronze-reload")
-    target, _ = _raw_paths(lake)
+    target, _ = raw_student_paths(lake)
     log = read_source(spark, source_dir, STUDENT_EVENTS)
     full_reload_students(log, target)
     full_reload_students(log, target)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from litlake.functions.columns import count_where
 from litlake.operators.quality import DuplicateKeyError
-from litlake.plans.bronze import BATCH_RECORDS, _segmented_log_stream, _source_log_stream
+from litlake.plans.bronze import BATCH_RECORDS, segmented_log_stream, source_log_stream
 from litlake.plans.domain import STUDENT_KEY, Sources
 from litlake.plans.silver import add_state
 from litlake.sources.lake import Lake
@@ -74,7 +74,7 @@ def stream_students_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running counts of landed student events per state and year, kept in a checkpoint."""
     lake = Lake.fresh(spark, "live-by-state")
     query, target = run_students_by_state(
-        _source_log_stream(spark, source_dir), Sources(spark, source_dir).diretorio_municipio, lake
+        source_log_stream(spark, source_dir), Sources(spark, source_dir).diretorio_municipio, lake
     )
     run_to_end(query)
     return read_running_aggregate(spark, target, BY_STATE_KEYS, BY_STATE_VALUES)
@@ -95,7 +95,7 @@ def stream_unmatched_students(spark: SparkSession, source_dir: str) -> DataFrame
     """Per year, landed student events and those whose municipality has no state, kept in a checkpoint."""
     lake = Lake.fresh(spark, "live-unmatched")
     target, checkpoint = _paths(lake, "unmatched_students")
-    counts = unmatched_counts(_decoded(_source_log_stream(spark, source_dir)), Sources(spark, source_dir).diretorio_municipio)
+    counts = unmatched_counts(_decoded(source_log_stream(spark, source_dir)), Sources(spark, source_dir).diretorio_municipio)
     run_to_end(start_running_aggregate(counts, target, checkpoint))
     return read_running_aggregate(spark, target, ("ano",), UNMATCHED_VALUES)
 
@@ -116,7 +116,7 @@ def stream_arrivals_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records per shard in hourly arrival windows, late ones included, kept in a checkpoint."""
     lake = Lake.fresh(spark, "live-arrivals")
     target, checkpoint = _paths(lake, "arrivals_by_hour")
-    counts = arrivals_by_hour_counts(_decoded(_source_log_stream(spark, source_dir)))
+    counts = arrivals_by_hour_counts(_decoded(source_log_stream(spark, source_dir)))
     run_to_end(start_running_aggregate(counts, target, checkpoint))
     return read_running_aggregate(spark, target, ARRIVAL_KEYS, ARRIVAL_VALUES)
 
@@ -143,7 +143,7 @@ def stream_windowed_counts_with_watermark(spark: SparkSession, source_dir: str)
     """
     lake = Lake.fresh(spark, "live-watermark")
     target, checkpoint = _paths(lake, "watermarked_counts")
-    log = _segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
+    log = segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
     run_to_end(start_running_aggregate(watermarked_hourly_counts(_decoded(log)), target, checkpoint))
     return read_running_aggregate(spark, target, WATERMARK_KEYS, ("records",))
 
@@ -161,7 +161,7 @@ def run_dedup_landing(log: DataFrame, lake: Lake, *, trigger=None):
 def stream_dedup_students(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land one row per (id_aluno, ano): its earliest record, redeliveries and re-publications dropped."""
     lake = Lake.fresh(spark, "live-dedup")
-    query, target = run_dedup_landing(_source_log_stream(spark, source_dir), lake)
+    query, target = run_dedup_landing(source_log_stream(spark, source_dir), lake)
     run_to_end(query)
     return read_batches(spark, target, PAYLOAD_COLUMNS)
 
@@ -195,7 +195,7 @@ def silver_students_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the student stream into the clean student table, a later arrival replacing an earlier one."""
     lake = Lake.fresh(spark, "live-upsert")
     query, target = run_students_upsert(
-        _source_log_stream(spark, source_dir), Sources(spark, source_dir).diretorio_municipio, lake
+        source_log_stream(spark, source_dir), Sources(spark, source_dir).diretorio_municipio, lake
     )
     run_to_end(query)
     return read_latest_version(spark, target, stream_upsert_columns())

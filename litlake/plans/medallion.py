@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from litlake.plans import gold
-from litlake.plans.bronze import RAW_STUDENTS, _raw_paths, _source_log_stream
+from litlake.plans.bronze import RAW_STUDENTS, raw_student_paths, source_log_stream
 from litlake.plans.domain import GOAL_TABLES, MUNICIPAL_KEY, STATE_KEY, STUDENT_KEY
 from litlake.plans.silver import add_state, promote
 from litlake.sources.catalog import BATCH_SOURCES, read_source
@@ -66,10 +66,10 @@ def run_medallion(spark: SparkSession, source_dir: str, lake: Lake) -> list[tupl
             lambda s=source: [ingest_snapshot(read_source(spark, source_dir, s.name), lake.raw(s))],
         )
 
-    students_uri, students_checkpoint = _raw_paths(lake)
+    students_uri, students_checkpoint = raw_student_paths(lake)
 
     def land_students() -> list[int]:
-        land_until_drained(decode_payloads(_source_log_stream(spark, source_dir)), students_uri, students_checkpoint)
+        land_until_drained(decode_payloads(source_log_stream(spark, source_dir)), students_uri, students_checkpoint)
         return [scan_layer(spark, students_uri).count()]
 
     run.attempt([f"bronze/{RAW_STUDENTS}"], [], land_students)

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from litlake.plans import live
-from litlake.plans.bronze import BATCH_RECORDS, _segmented_log_stream
+from litlake.plans.bronze import BATCH_RECORDS, segmented_log_stream
 from litlake.plans.domain import STUDENT_KEY
 from litlake.sources.catalog import read_source
 from litlake.sources.lake import Lake
@@ -34,7 +34,7 @@ def _stop_after_first_batch(query, timeout_s: float = 300) -> None:
 
 def _segments(spark, sf001, tmp_path):
     lake = Lake.under(str(tmp_path))
-    return lake, _segmented_log_stream(spark, sf001, lake, BATCH_RECORDS)
+    return lake, segmented_log_stream(spark, sf001, lake, BATCH_RECORDS)
 
 
 def test_running_counts_survive_a_restart(spark, sf001, tmp_path):
@@ -79,7 +79,7 @@ def test_upsert_fails_on_a_used_repeated_code(spark, sf0001, tmp_path):
     ).first()["id_municipio"]
     repeated = directory.unionByName(directory.where(F.col("id_municipio") == used))
     lake = Lake.under(str(tmp_path))
-    log = _segmented_log_stream(spark, sf0001, lake, BATCH_RECORDS)
+    log = segmented_log_stream(spark, sf0001, lake, BATCH_RECORDS)
     query, _ = live.run_students_upsert(log, repeated, lake)
     try:
         run_to_end(query)
