@@ -14,6 +14,33 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Settings for running the lake jobs on a large cluster. Adaptive execution
+# coalesces small shuffle partitions, splits skewed join partitions (one
+# municipality may hold a third of all students) and turns a sort-merge join
+# into a broadcast when a side proves small at run time. Large scan splits and
+# shuffle partitions sized by bytes keep tasks in the hundreds of megabytes.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def configure_for_cluster(builder: SparkSession.Builder, **overrides: str) -> SparkSession.Builder:
+    """Apply ``CLUSTER_CONF`` (and any overrides) to a session builder."""
+    for key, value in {**CLUSTER_CONF, **overrides}.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session.
