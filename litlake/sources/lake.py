@@ -91,11 +91,12 @@ def sink_partitioned(df: DataFrame, uri: str, partition_col: str = "ano", *, dyn
 
     By default the whole table is replaced, so a rerun never duplicates rows.
     With ``dynamic`` only the partitions present in ``df`` are replaced and all
-    other partitions keep their files. No shuffle is added: each task writes
-    one file per partition value it holds, so one large year never lands in a
-    single task.
+    other partitions keep their files. Rows are rebalanced on the partition
+    column before the write: adaptive execution cuts each year into chunks of
+    the advisory partition size, so a year gets a few well-sized files and one
+    large year never lands in a single task.
     """
-    writer = df.write.mode("overwrite").partitionBy(partition_col)
+    writer = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
