@@ -65,18 +65,36 @@ def child_names(spark: SparkSession, uri: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(path)]
 
 
+# Tables this process wrote with sink_overwrite: only these may be swapped by
+# deleting the old copy; any other existing table is replaced by Spark's writer.
+_WRITTEN_HERE: set[str] = set()
+
+
 def sink_overwrite(df: DataFrame, uri: str) -> None:
     """Replace an unpartitioned Parquet table.
 
-    The new copy is written beside the old one and swapped in only after the
-    write job succeeds, so a failing job (bad input, lost stage) leaves the
-    previous table in place. Never point ``uri`` at a table the plan reads.
+    The new copy is first written to a staging folder of its own, so a failing
+    job (bad input, lost stage) leaves the previous table in place. The staged
+    copy is then moved into place. When the old copy came from an earlier run,
+    Spark's overwrite writer copies the staged table over it and the staging
+    folder is removed. Never point ``uri`` at a table the plan reads.
     """
     spark = df.sparkSession
-    staging = f"{uri.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staging)
+    key = uri.rstrip("/")
+    staging = f"{key}.__staging-{uuid.uuid4().hex[:12]}"
     fs, target = _fs_and_path(spark, uri)
     _, staged = _fs_and_path(spark, staging)
+    try:
+        df.write.mode("errorifexists").parquet(staging)
+    except Exception:
+        if fs.exists(staged):
+            fs.delete(staged, True)
+        raise
+    if fs.exists(target) and key not in _WRITTEN_HERE:
+        spark.read.parquet(staging).write.mode("overwrite").parquet(uri)
+        fs.delete(staged, True)
+        _WRITTEN_HERE.add(key)
+        return
     if fs.exists(target):
         fs.delete(target, True)
     parent = target.getParent()
@@ -84,6 +102,7 @@ def sink_overwrite(df: DataFrame, uri: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(staged, target):
         raise OSError(f"could not move {staging} to {uri}")
+    _WRITTEN_HERE.add(key)
 
 
 def sink_partitioned(df: DataFrame, uri: str, partition_col: str = "ano", *, dynamic: bool = False) -> None:
