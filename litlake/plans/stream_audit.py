@@ -11,42 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from litlake.functions.columns import safe_share
+from litlake.functions.columns import count_where, safe_share
 from litlake.plans.domain import STUDENT_KEY, Sources
 from litlake.streaming.events import decode_payloads
 
 _RECORD_ID = ("shard_id", "sequence_number")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> F.Column:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def reconcile_published_received(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year: student rows sent, log records and identities received, missing and unknown ones.
 
-    Both sides are first reduced to one row per (ano, id_aluno) with a count;
-    a full outer join of those key sets then classifies every identity.
+    Sent rows and received records are tagged and unioned, then counted per
+    (ano, id_aluno) in one grouped pass (nulls form their own key, and partial
+    aggregation runs before the single shuffle); a second, small aggregation
+    classifies each identity per year. No join is needed.
     """
     src = Sources(spark, source_dir)
     keys = list(reversed(STUDENT_KEY))
-    sent = src.alunos.groupBy(*keys).agg(F.count("*").alias("sent"))
-    received = (
-        decode_payloads(src.alunos_eventos).groupBy(*keys).agg(F.count("*").alias("received"))
-    )
-    joined = sent.join(received, _null_safe_on(sent, received, keys), "full_outer").select(
-        F.coalesce(sent["ano"], received["ano"]).alias("ano"), "sent", "received"
-    )
-    return joined.groupBy("ano").agg(
-        F.coalesce(F.sum("sent"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("received"), F.lit(0)).cast("bigint").alias("received_records"),
-        F.count("received").cast("bigint").alias("received_keys"),
-        F.sum(F.when(F.col("received").isNull(), 1).otherwise(0)).cast("bigint").alias("missing"),
-        F.sum(F.when(F.col("sent").isNull(), 1).otherwise(0)).cast("bigint").alias("unknown"),
+    one, zero = F.lit(1), F.lit(0)
+    sent = src.alunos.select(*keys, one.alias("s"), zero.alias("r"))
+    received = decode_payloads(src.alunos_eventos).select(*keys, zero.alias("s"), one.alias("r"))
+    per_key = sent.unionByName(received).groupBy(*keys).agg(F.sum("s").alias("sent"), F.sum("r").alias("received"))
+    return per_key.groupBy("ano").agg(
+        F.sum("sent").cast("bigint").alias("source_rows"),
+        F.sum("received").cast("bigint").alias("received_records"),
+        count_where(F.col("received") > 0).alias("received_keys"),
+        count_where((F.col("sent") > 0) & (F.col("received") == 0)).alias("missing"),
+        count_where((F.col("received") > 0) & (F.col("sent") == 0)).alias("unknown"),
     )
 
 
