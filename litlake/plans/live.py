@@ -125,7 +125,14 @@ WATERMARK_KEYS = ("window_start", "window_end")
 
 
 def watermarked_hourly_counts(decoded: DataFrame) -> DataFrame:
-    """Streaming aggregate per hourly arrival window; records a day behind the latest arrival are dropped."""
+    """Streaming aggregate per hourly arrival window under a one-day watermark.
+
+    Records within a day of the latest arrival seen are always counted. Spark
+    drops a record whose hour ended before the watermark in force when its
+    micro-batch was planned. That watermark trails by one batch, so a late record
+    arriving right after the watermark moved may still count, and windows the
+    watermark passed are evicted from the state.
+    """
     return (
         decoded.withWatermark("arrival_ts", WATERMARK_DELAY)
         .groupBy(F.window("arrival_ts", WINDOW).alias("w"))

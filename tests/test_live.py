@@ -98,3 +98,35 @@ def test_watermarked_counts_are_hourly_and_never_exceed_the_log(spark, sf0001):
         assert (r.window_end - r.window_start).total_seconds() == 3600
         assert r.window_start.minute == 0 and r.window_start.second == 0 and r.window_start.microsecond == 0
     assert len({r.window_start for r in got}) == len(got)
+
+
+def test_watermark_drops_only_records_a_day_behind(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from litlake.streaming.events import LOG_SCHEMA
+    from litlake.streaming.stateful import start_running_aggregate
+
+    # Made-up log in three segments, read one per micro-batch. The watermark set
+    # by the first two drops the third segment's record from two days earlier
+    # and keeps the one that is an hour late.
+    base = datetime(2025, 3, 10, 12, 30)
+    segments = [
+        [("s0", "1", base, "k", '{"ano": 2024, "id_aluno": "a"}')],
+        [("s0", "2", base + timedelta(minutes=1), "k", '{"ano": 2024, "id_aluno": "b"}')],
+        [
+            ("s0", "3", base - timedelta(days=2), "k", '{"ano": 2024, "id_aluno": "c"}'),
+            ("s0", "4", base - timedelta(hours=1), "k", '{"ano": 2024, "id_aluno": "d"}'),
+        ],
+    ]
+    log_dir = tmp_path / "log"
+    for i, rows in enumerate(segments):
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(str(log_dir / f"seg{i}"))
+        time.sleep(1.1)
+    stream = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true"
+    ).parquet(str(log_dir))
+    target, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    counts = live.watermarked_hourly_counts(decode_payloads(stream, keep=("arrival_ts",)))
+    run_to_end(start_running_aggregate(counts, target, checkpoint))
+    got = {r.window_start: r.records for r in read_running_aggregate(spark, target, live.WATERMARK_KEYS, ("records",)).collect()}
+    assert got == {datetime(2025, 3, 10, 12, 0): 2, datetime(2025, 3, 10, 11, 0): 1}
