@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from litlake.plans import bronze
 from litlake.sources.catalog import read_source
