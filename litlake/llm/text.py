@@ -22,7 +22,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
+def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
     for first, last in ranges:
         table[first:last + 1] = True
@@ -30,9 +30,9 @@ def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
 
 
 # Bytes of words made of letters and digits: 0-9, a-z and every byte of a non-ASCII character.
-LETTERS_DIGITS = _byte_set((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
+LETTERS_DIGITS = byte_set((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 # Bytes of words parted by white space only.
-NOT_SPACE = ~_byte_set((0x20, 0x20), (0x09, 0x0D))
+NOT_SPACE = ~byte_set((0x20, 0x20), (0x09, 0x0D))
 # A-Z in lower case, all other bytes unchanged.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
