@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm.frames import column, free_name
+from litlake.llm.frames import column, free_name, where_once
 from litlake.llm.text import LETTERS_DIGITS, TextSlice, Words, split_words, text_slices, window_hashes
 from litlake.sources.catalog import read_source
 
@@ -232,7 +232,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """The rows of ``docs`` without a leak that counts, with their columns unchanged."""
     row = free_name(docs, "row")
     packed = docs.select(F.struct(*[column(c) for c in docs.columns]).alias(row), column("text"))
-    clean = find_leaks(packed, benchmark, keep=(row,), **options).where("NOT contaminated")
+    found = find_leaks(packed, benchmark, keep=(row,), **options)
+    clean = where_once(found.withColumn("clean", ~F.col("contaminated")), "clean")
     return clean.select(*[F.col(row).getField(c).alias(c) for c in docs.columns])
 
 

@@ -31,3 +31,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_workspace(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def where_once(df: DataFrame, flag: str) -> DataFrame:
+    """Rows with a true ``flag``, a costly column that is computed once per row.
+
+    A plain filter would be moved below the flag's own computation and repeat
+    all of it. Spark does not move a filter past a column of row numbers.
+    """
+    number = free_name(df, "number")
+    numbered = df.withColumn(number, F.monotonically_increasing_id())
+    return numbered.where(F.col(flag) & (F.col(number) >= 0)).drop(number)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm.frames import column, free_name
+from litlake.llm.frames import column, free_name, where_once
 from litlake.sources.catalog import read_source
 
 # White space that parts words: blank, tab, line feed, vertical tab, form feed, carriage return.
@@ -138,7 +138,7 @@ def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
     row = free_name(docs, "row")
     packed = docs.select(F.struct(*[column(c) for c in docs.columns]).alias(row), column("text"))
     judged = judge_quality(packed, keep=(row,), **options)
-    return judged.where("kept").select(*[F.col(row).getField(c).alias(c) for c in docs.columns])
+    return where_once(judged, "kept").select(*[F.col(row).getField(c).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
