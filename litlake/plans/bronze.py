@@ -9,14 +9,11 @@ checkpoint makes a restart resume where the last committed batch ended.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from litlake.sources.catalog import BATCH_SOURCES, STUDENT_EVENTS, read_source, source_path
 from litlake.sources.lake import Lake, ingest_manifest, ingest_snapshot, scan_layer, sink_overwrite
 from litlake.streaming.events import (
     STUDENT_PAYLOAD_SCHEMA,
-    batch_progress,
     decode_payloads,
     land_one_batch_then_stop,
     land_until_drained,
@@ -24,6 +21,7 @@ from litlake.streaming.events import (
     read_log_stream,
     store_log_segments,
 )
+from litlake.streaming.stateful import read_progress, run_to_end, start_counted_landing
 
 RAW_STUDENTS = "alunos"
 # Records read by one micro-batch when landing is rate-limited.
@@ -35,8 +33,8 @@ LOG_SHARDS = 4
 
 
 def source_log_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The captured student log, read as a stream straight from the source folder."""
-    return read_log_stream(spark, source_dir, file_glob=source_path("", STUDENT_EVENTS).lstrip("/"))
+    """The captured student log as a stream, whether it is stored as one file or as a folder of files."""
+    return read_log_stream(spark, f"{source_path(source_dir, STUDENT_EVENTS)}*")
 
 
 def segmented_log_stream(spark: SparkSession, source_dir: str, lake: Lake, max_records: int) -> DataFrame:
@@ -75,19 +73,14 @@ def stream_bounded_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_progress_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records per micro-batch and the running total while landing in 1,000-record batches.
 
-    The progress rows are stored as a table beside the raw student table.
+    Each batch stores its own progress row beside the raw student table.
     """
     lake = Lake.fresh(spark, "stream-progress")
     target, checkpoint = raw_student_paths(lake)
+    progress = f"{lake.bronze}/progress_{RAW_STUDENTS}"
     stream = segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(1 << 20))
-    query = land_until_drained(decode_payloads(stream), target, checkpoint)
-    progress = spark.createDataFrame(batch_progress(query), "batch_id bigint, num_input_rows bigint")
-    ordered = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    report = progress.withColumn("running_total", F.sum("num_input_rows").over(ordered).cast("bigint"))
-    uri = f"{lake.bronze}/_progress/{RAW_STUDENTS}"
-    sink_overwrite(report, uri)
-    return scan_layer(spark, uri)
+    run_to_end(start_counted_landing(decode_payloads(stream), target, progress, checkpoint))
+    return read_progress(spark, progress)
 
 
 def stream_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,22 +104,18 @@ def full_reload_students(log: DataFrame, uri: str) -> None:
 
 
 def bronze_students_full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reread the whole student log as a batch and replace the raw table (run twice)."""
+    """Reread the whole student log as a batch and replace the raw table."""
     lake = Lake.fresh(spark, "bronze-reload")
     target, _ = raw_student_paths(lake)
-    log = read_source(spark, source_dir, STUDENT_EVENTS)
-    full_reload_students(log, target)
-    full_reload_students(log, target)
+    full_reload_students(read_source(spark, source_dir, STUDENT_EVENTS), target)
     return read_raw_students(spark, target)
 
 
 def ingest_source_snapshot(spark: SparkSession, source_dir: str, name: str = "municipio") -> DataFrame:
-    """Copy one batch source unchanged into the raw layer (twice: the copy is replaced)."""
+    """Copy one batch source unchanged into the raw layer."""
     lake = Lake.fresh(spark, "ingest-snapshot")
     source = next(s for s in BATCH_SOURCES if s.name == name)
-    df = read_source(spark, source_dir, name)
-    ingest_snapshot(df, lake.raw(source))
-    ingest_snapshot(df, lake.raw(source))
+    ingest_snapshot(read_source(spark, source_dir, name), lake.raw(source))
     return scan_layer(spark, lake.raw(source))
 
 

@@ -31,7 +31,7 @@ from litlake.plans.domain import (
     Sources,
 )
 from litlake.plans.silver import add_state
-from litlake.sources.lake import Lake, scan_partitioned, sink_partitioned
+from litlake.sources.lake import Lake, replace_partition, scan_partitioned, sink_partitioned
 
 ATTAINMENT = "meta_resultado"
 INDICATOR = "indicador_municipio"
@@ -125,9 +125,10 @@ def publish_attainment(goals: DataFrame, clean_results: DataFrame, lake: Lake, *
     check_goal_years(goals)
     report = {"unmapped_labels": unmapped_goal_rows(goals)}
     rows = attainment_rows(goals, clean_results)
-    if year is not None:
-        rows = rows.where(F.col("ano") == year)
-    sink_partitioned(rows, lake.analytic(ATTAINMENT), dynamic=year is not None)
+    if year is None:
+        sink_partitioned(rows, lake.analytic(ATTAINMENT))
+    else:
+        replace_partition(rows, lake.analytic(ATTAINMENT), year)
     return report
 
 
@@ -151,9 +152,15 @@ def publish_gold(goals: DataFrame, clean_results: DataFrame, lake: Lake) -> dict
 
 
 def source_attainment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Attainment rows computed straight from the sources, for analyses that do not publish."""
+    """The rows of the attainment table for analyses that do not publish it.
+
+    They pass the same checks: a goal year without its goal column or a result
+    that the directory doubles stops the analysis.
+    """
     src = Sources(spark, source_dir)
-    return attainment_rows(src.meta_alfabetizacao_municipio, add_state(src.municipio, src.diretorio_municipio))
+    goals = src.meta_alfabetizacao_municipio
+    check_goal_years(goals)
+    return attainment_rows(goals, checked_clean_results(src.municipio, src.diretorio_municipio))
 
 
 def _gold_from_sources(spark: SparkSession, source_dir: str, label: str) -> tuple[Lake, DataFrame, DataFrame]:

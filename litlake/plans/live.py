@@ -12,20 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litlake.functions.columns import count_where
-from litlake.operators.quality import DuplicateKeyError
-from litlake.plans.bronze import BATCH_RECORDS, segmented_log_stream, source_log_stream
+from litlake.plans.bronze import source_log_stream
 from litlake.plans.domain import STUDENT_KEY, Sources
-from litlake.plans.silver import add_state
-from litlake.sources.lake import Lake
+from litlake.plans.silver import add_state, promote
+from litlake.sources.lake import Lake, scan_layer, sink_overwrite
 from litlake.streaming.events import STUDENT_PAYLOAD_SCHEMA, decode_payloads
 from litlake.streaming.stateful import (
     numeric_text_order,
-    read_batches,
-    read_latest_version,
     read_running_aggregate,
+    read_winners,
     run_to_end,
-    start_first_arrival_landing,
-    start_latest_arrival_merge,
+    start_key_staging,
     start_running_aggregate,
 )
 
@@ -142,15 +139,14 @@ def watermarked_hourly_counts(decoded: DataFrame) -> DataFrame:
 
 
 def stream_windowed_counts_with_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly arrival counts under a one-day watermark, read in bounded micro-batches.
+    """Hourly arrival counts under a one-day watermark.
 
-    The log is read in segments of at most 1,000 records in shard order, so a
-    shard whose records are more than a day older than the latest arrival
-    already seen loses them to the watermark, as a lagging producer would.
+    The log is read in its own files, so a record is late only if it was
+    captured after records that arrived more than a day later.
     """
     lake = Lake.fresh(spark, "live-watermark")
     target, checkpoint = _paths(lake, "watermarked_counts")
-    log = segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
+    log = source_log_stream(spark, source_dir)
     run_to_end(start_running_aggregate(watermarked_hourly_counts(_decoded(log)), target, checkpoint))
     return read_running_aggregate(spark, target, WATERMARK_KEYS, ("records",))
 
@@ -158,54 +154,48 @@ def stream_windowed_counts_with_watermark(spark: SparkSession, source_dir: str)
 # --- one row per student ---------------------------------------------------------------------
 
 def run_dedup_landing(log: DataFrame, lake: Lake, *, trigger=None):
-    target, checkpoint = _paths(lake, "students_dedup")
-    query = start_first_arrival_landing(
-        _decoded(log), list(STUDENT_KEY), _arrival_order(), PAYLOAD_COLUMNS, target, checkpoint, trigger=trigger
-    )
-    return query, target
+    staged, checkpoint = _paths(lake, "students_dedup")
+    return start_key_staging(_decoded(log), STUDENT_KEY, _arrival_order(), staged, checkpoint, trigger=trigger), staged
+
+
+def publish_first_arrivals(spark: SparkSession, staged: str, target: str) -> None:
+    """Replace the table ``target`` by the earliest record of each student and year."""
+    sink_overwrite(read_winners(spark, staged, STUDENT_KEY, _arrival_order(), PAYLOAD_COLUMNS), target)
 
 
 def stream_dedup_students(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land one row per (id_aluno, ano): its earliest record, redeliveries and re-publications dropped."""
     lake = Lake.fresh(spark, "live-dedup")
-    query, target = run_dedup_landing(source_log_stream(spark, source_dir), lake)
+    query, staged = run_dedup_landing(source_log_stream(spark, source_dir), lake)
     run_to_end(query)
-    return read_batches(spark, target, PAYLOAD_COLUMNS)
-
-
-def _state_for_students(directory: DataFrame):
-    repeated = directory.groupBy("id_municipio").agg(F.count("*").alias("n")).where("n > 1").select("id_municipio")
+    target = f"{lake.bronze}/alunos"
+    publish_first_arrivals(spark, staged, target)
+    return scan_layer(spark, target)
 
-    def prepare(best: DataFrame) -> DataFrame:
-        used = best.select("id_municipio").distinct().join(repeated, "id_municipio").limit(1).collect()
-        if used:
-            raise DuplicateKeyError("diretorio_municipio", ["id_municipio"], len(used))
-        return add_state(best, directory)
 
-    return prepare
+def run_students_upsert(log: DataFrame, lake: Lake, *, trigger=None):
+    staged, checkpoint = _paths(lake, "students_upsert")
+    query = start_key_staging(_decoded(log), STUDENT_KEY, _arrival_order(), staged, checkpoint, latest=True, trigger=trigger)
+    return query, staged
 
 
-def run_students_upsert(log: DataFrame, directory: DataFrame, lake: Lake, *, trigger=None):
-    target, checkpoint = f"{lake.silver}/alunos", f"{lake.silver}/_checkpoints/alunos"
-    query = start_latest_arrival_merge(
-        _decoded(log), list(STUDENT_KEY), _arrival_order(), _state_for_students(directory), target, checkpoint,
-        trigger=trigger,
-    )
-    return query, target
-
+def publish_latest_arrivals(spark: SparkSession, staged: str, directory: DataFrame, target: str) -> None:
+    """Replace the clean student table by each student's latest record, with the state added.
 
-def stream_upsert_columns() -> list[str]:
-    return [*PAYLOAD_COLUMNS, "sigla_uf"]
+    A municipality code that repeats in the directory would double its
+    students, so a used one stops the job before the table is replaced.
+    """
+    latest = read_winners(spark, staged, STUDENT_KEY, _arrival_order(), PAYLOAD_COLUMNS, latest=True)
+    promote(add_state(latest, directory), STUDENT_KEY, "alunos", target)
 
 
 def silver_students_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the student stream into the clean student table, a later arrival replacing an earlier one."""
     lake = Lake.fresh(spark, "live-upsert")
-    query, target = run_students_upsert(
-        source_log_stream(spark, source_dir), Sources(spark, source_dir).diretorio_municipio, lake
-    )
+    query, staged = run_students_upsert(source_log_stream(spark, source_dir), lake)
     run_to_end(query)
-    return read_latest_version(spark, target, stream_upsert_columns())
+    publish_latest_arrivals(spark, staged, Sources(spark, source_dir).diretorio_municipio, lake.clean("alunos"))
+    return scan_layer(spark, lake.clean("alunos"))
 
 
 # Reference SQL (DuckDB dialect): the stream's final results equal these batch queries.

@@ -8,6 +8,7 @@ that reads them skipped; jobs on other branches still run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,11 @@ from litlake.plans.bronze import RAW_STUDENTS, raw_student_paths, source_log_str
 from litlake.plans.domain import GOAL_TABLES, MUNICIPAL_KEY, STATE_KEY, STUDENT_KEY
 from litlake.plans.silver import add_state, promote
 from litlake.sources.catalog import BATCH_SOURCES, read_source
-from litlake.sources.lake import Lake, ingest_snapshot, register_sql, scan_layer
+from litlake.sources.lake import Lake, ingest_snapshot, scan_layer
 from litlake.streaming.events import decode_payloads, land_until_drained
 
+_LOG = logging.getLogger(__name__)
+
 WRITTEN, FAILED, SKIPPED = "written", "failed", "skipped"
 
 
@@ -41,6 +44,7 @@ class _Run:
         try:
             counts = job()
         except Exception:
+            _LOG.exception("no new version of %s", ", ".join(outputs))
             for t in outputs:
                 self.status.setdefault(t, (FAILED, None))
             return
@@ -60,7 +64,11 @@ def run_medallion(spark: SparkSession, source_dir: str, lake: Lake) -> list[tupl
     def read_raw(name: str) -> DataFrame:
         return scan_layer(spark, lake.raw(raw[name]))
 
-    for source in BATCH_SOURCES:
+    # Ingestion is one job: it stops at the first failure, and later sources are not copied.
+    for place, source in enumerate(BATCH_SOURCES):
+        if not run.ok(*[_raw_name(s) for s in BATCH_SOURCES[:place]]):
+            run.status[_raw_name(source)] = (FAILED, None)
+            continue
         run.attempt(
             [_raw_name(source)], [],
             lambda s=source: [ingest_snapshot(read_source(spark, source_dir, s.name), lake.raw(s))],
@@ -118,9 +126,9 @@ def run_medallion(spark: SparkSession, source_dir: str, lake: Lake) -> list[tupl
     run.attempt([f"gold/{gold.INDICATOR}", f"gold/{gold.STATE_TREND}"], [f"gold/{gold.ATTAINMENT}"], publish_derived)
 
     # Written analytic tables become SQL views; a year filter reads only that year's folder.
-    register_sql(spark, {
-        t: lake.analytic(t) for t in (gold.ATTAINMENT, gold.INDICATOR, gold.STATE_TREND) if run.ok(f"gold/{t}")
-    })
+    for table in (gold.ATTAINMENT, gold.INDICATOR, gold.STATE_TREND):
+        if run.ok(f"gold/{table}"):
+            gold.read_gold(spark, lake, table).createOrReplaceTempView(table)
     return [(t, s, n) for t, (s, n) in run.status.items()]
 
 

@@ -7,10 +7,11 @@ analytic (gold) year-partitioned tables for SQL users.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from litlake.sources.catalog import BATCH_SOURCES, SourceTable, read_source
@@ -52,11 +53,6 @@ def _fs_and_path(spark: SparkSession, uri: str):
     return fs, path
 
 
-def path_exists(spark: SparkSession, uri: str) -> bool:
-    fs, path = _fs_and_path(spark, uri)
-    return bool(fs.exists(path))
-
-
 def child_names(spark: SparkSession, uri: str) -> list[str]:
     """Names of the entries directly under ``uri``; empty when it does not exist."""
     fs, path = _fs_and_path(spark, uri)
@@ -65,62 +61,76 @@ def child_names(spark: SparkSession, uri: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(path)]
 
 
-# Tables this process wrote with sink_overwrite: only these may be swapped by
-# deleting the old copy; any other existing table is replaced by Spark's writer.
-_WRITTEN_HERE: set[str] = set()
-
+def _put_in_place(spark: SparkSession, staged: str | None, uri: str) -> None:
+    """Move the table at ``uri`` aside and the one at ``staged`` there; without ``staged`` nothing takes its place.
 
-def sink_overwrite(df: DataFrame, uri: str) -> None:
-    """Replace an unpartitioned Parquet table.
-
-    The new copy is first written to a staging folder of its own, so a failing
-    job (bad input, lost stage) leaves the previous table in place. The staged
-    copy is then moved into place. When the old copy came from an earlier run,
-    Spark's overwrite writer copies the staged table over it and the staging
-    folder is removed. Never point ``uri`` at a table the plan reads.
+    An earlier copy is never deleted: it stays beside the table as
+    ``.replaced-<id>-<name>``, which Spark's readers skip, until the owner of the
+    storage expires it.
     """
-    spark = df.sparkSession
-    key = uri.rstrip("/")
-    staging = f"{key}.__staging-{uuid.uuid4().hex[:12]}"
-    fs, target = _fs_and_path(spark, uri)
-    _, staged = _fs_and_path(spark, staging)
+    fs, target = _fs_and_path(spark, uri.rstrip("/"))
+    aside = None
+    if fs.exists(target):
+        _, aside = _fs_and_path(spark, f"{target.getParent()}/.replaced-{uuid.uuid4().hex[:12]}-{target.getName()}")
+        if not fs.rename(target, aside):
+            raise OSError(f"could not move {uri} aside")
+    if staged is None:
+        return
+    fs.mkdirs(target.getParent())
+    _, source = _fs_and_path(spark, staged)
+    if not fs.rename(source, target):
+        if aside is not None:
+            fs.rename(aside, target)
+        raise OSError(f"could not move {staged} to {uri}")
+
+
+def _staged(spark: SparkSession, uri: str, write: Callable[[str], None]) -> str:
+    """Write to a new folder beside ``uri``; a failing write leaves nothing there."""
+    fs, target = _fs_and_path(spark, uri.rstrip("/"))
+    staging = f"{target.getParent()}/.staging-{uuid.uuid4().hex[:12]}-{target.getName()}"
     try:
-        df.write.mode("errorifexists").parquet(staging)
+        write(staging)
     except Exception:
-        if fs.exists(staged):
-            fs.delete(staged, True)
+        _, folder = _fs_and_path(spark, staging)
+        if fs.exists(folder):
+            fs.delete(folder, True)
         raise
-    if fs.exists(target) and key not in _WRITTEN_HERE:
-        spark.read.parquet(staging).write.mode("overwrite").parquet(uri)
-        fs.delete(staged, True)
-        _WRITTEN_HERE.add(key)
-        return
-    if fs.exists(target):
-        fs.delete(target, True)
-    parent = target.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(staged, target):
-        raise OSError(f"could not move {staging} to {uri}")
-    _WRITTEN_HERE.add(key)
-
-
-def sink_partitioned(df: DataFrame, uri: str, partition_col: str = "ano", *, dynamic: bool = False) -> None:
-    """Write Parquet with one folder per value of ``partition_col``.
-
-    By default the whole table is replaced, so a rerun never duplicates rows.
-    With ``dynamic`` only the partitions present in ``df`` are replaced and all
-    other partitions keep their files. Rows are rebalanced on the partition
-    column before the write: adaptive execution cuts each year into chunks of
-    the advisory partition size, so a year gets a few well-sized files and one
-    large year never lands in a single task.
+    return staging
+
+
+def sink_overwrite(df: DataFrame, uri: str) -> None:
+    """Replace an unpartitioned Parquet table once its new copy is complete.
+
+    A failing job (bad input, lost stage) leaves the previous table in place.
+    The plan may read the table that it replaces.
     """
-    writer = df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(uri)
+    _put_in_place(df.sparkSession, _staged(df.sparkSession, uri, lambda to: df.write.parquet(to)), uri)
+
+
+def sink_partitioned(df: DataFrame, uri: str, partition_col: str = "ano") -> None:
+    """Replace a Parquet table with one folder per value of ``partition_col``, once the new copy is complete.
+
+    Rows are rebalanced on the partition column before the write: adaptive
+    execution cuts each year into chunks of the advisory partition size, so a
+    year gets a few well-sized files and one large year never lands in a single
+    task.
+    """
+    rows = df.hint("rebalance", partition_col)
+    write = lambda to: rows.write.partitionBy(partition_col).parquet(to)
+    _put_in_place(df.sparkSession, _staged(df.sparkSession, uri, write), uri)
+
+
+def replace_partition(df: DataFrame, uri: str, value: int, partition_col: str = "ano") -> None:
+    """Replace the folder of one partition value by the rows of ``df`` with it; without any, the folder goes.
+
+    All other partitions keep their files.
+    """
+    spark = df.sparkSession
+    rows = df.where(F.col(partition_col) == value).drop(partition_col)
+    folder = f"{uri.rstrip('/')}/{partition_col}={value}"
+    staging = _staged(spark, folder, lambda to: rows.hint("rebalance").write.parquet(to))
+    filled = not spark.read.schema(rows.schema).parquet(staging).isEmpty()
+    _put_in_place(spark, staging if filled else None, folder)
 
 
 def scan_layer(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
@@ -165,9 +175,3 @@ def ingest_manifest(
         rows = ingest_snapshot(read_source(spark, source_dir, src.name), lake.raw(src))
         landed.append((src.name, rows))
     return landed
-
-
-def register_sql(spark: SparkSession, tables: dict[str, str]) -> None:
-    """Register stored tables (name -> URI) as SQL views."""
-    for name, uri in tables.items():
-        spark.read.parquet(uri).createOrReplaceTempView(name)

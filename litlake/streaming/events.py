@@ -125,14 +125,11 @@ def read_log_stream(
     spark: SparkSession,
     log_dir: str,
     *,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     schema: StructType = LOG_SCHEMA,
 ) -> DataFrame:
-    """The log at ``log_dir`` as a stream, starting from its oldest segment."""
+    """The log at ``log_dir`` (a path, or a pattern of paths) as a stream, starting from its oldest segment."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(log_dir)
@@ -171,8 +168,3 @@ def land_one_batch_then_stop(decoded: DataFrame, target: str, checkpoint: str, *
         raise TimeoutError("no micro-batch committed in time")
     finally:
         query.stop()
-
-
-def batch_progress(query: StreamingQuery) -> list[tuple[int, int]]:
-    """(batch id, records read) of each micro-batch that read records."""
-    return [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress if p["numInputRows"] > 0]

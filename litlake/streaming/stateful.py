@@ -1,4 +1,4 @@
-"""Stateful stream operators: running aggregates, first-arrival landing, latest-arrival merge.
+"""Stateful stream operators: running aggregates, counted landing, one row per key.
 
 Every operator writes micro-batch ``N`` into its own folder ``batch_id=N`` and
 replaces that folder when the batch is replayed, so a restart on the same
@@ -7,15 +7,13 @@ checkpoint repeats no effect. Readers reassemble the table from the folders.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from litlake.sources.lake import child_names
-
 BATCH_COL = "batch_id"
 
 
@@ -62,111 +60,78 @@ def read_running_aggregate(spark: SparkSession, target: str, keys: Sequence[str]
     return stored.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
 
-# --- landing the first arrival of each key ---------------------------------------------------
+# --- landing with a count per micro-batch ----------------------------------------------------
 
-def _ranked_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *, descending: bool) -> DataFrame:
-    ordering = [o.desc() if descending else o.asc() for o in order]
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*ordering)
-    return df.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
+PROGRESS_SCHEMA = "num_input_rows bigint, running_total bigint"
 
 
-def start_first_arrival_landing(
-    decoded: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    columns: Sequence[str],
-    target: str,
-    checkpoint: str,
-    *,
-    trigger: dict | None = None,
+def start_counted_landing(
+    decoded: DataFrame, target: str, progress: str, checkpoint: str, *, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append one row per key: the least record by ``order``, never a key already landed.
+    """Land a stream in ``target`` and store each batch's records and running total in ``progress``.
 
-    Within a micro-batch the least record of each key wins; a key landed by an
-    earlier batch is skipped (a null-safe anti-join on the keys of earlier
-    batch folders). A replayed batch replaces its own folder, so no key is ever
-    written twice.
+    A batch adds its count to the total of the batch before it, so no later
+    reader has to gather all batches in one place.
     """
     spark = decoded.sparkSession
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        best = _ranked_first(batch, keys, order, descending=False)
-        earlier = _landed_keys(spark, target, batch_id, keys)
-        if earlier is not None:
-            cond = None
-            for k in keys:
-                term = best[k].eqNullSafe(earlier[k])
-                cond = term if cond is None else cond & term
-            best = best.join(earlier, cond, "left_anti")
-        best.select(*[F.col(c) for c in columns]).write.mode("overwrite").parquet(_batch_folder(target, batch_id))
+        batch.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
+        count = spark.read.schema(batch.schema).parquet(_batch_folder(target, batch_id)).count()
+        before = 0
+        if batch_id > 0:
+            before = spark.read.schema(PROGRESS_SCHEMA).parquet(_batch_folder(progress, batch_id - 1)).first()["running_total"]
+        row = spark.createDataFrame([(count, before + count)], PROGRESS_SCHEMA)
+        row.write.mode("overwrite").parquet(_batch_folder(progress, batch_id))
 
     return _start(decoded, land, checkpoint, "append", trigger)
 
 
-def _batch_ids(spark: SparkSession, target: str) -> list[int]:
-    prefix = f"{BATCH_COL}="
-    return [int(n[len(prefix):]) for n in child_names(spark, target) if n.startswith(prefix)]
+def read_progress(spark: SparkSession, progress: str) -> DataFrame:
+    """(batch_id, num_input_rows, running_total) of every batch that read records."""
+    rows = spark.read.schema(f"{PROGRESS_SCHEMA}, {BATCH_COL} bigint").parquet(progress)
+    return rows.where("num_input_rows > 0").select(BATCH_COL, "num_input_rows", "running_total")
 
 
-def _landed_keys(spark: SparkSession, target: str, batch_id: int, keys: Sequence[str]) -> DataFrame | None:
-    if not [i for i in _batch_ids(spark, target) if i < batch_id]:
-        return None
-    stored = spark.read.parquet(target)
-    return stored.where(F.col(BATCH_COL) < batch_id).select(*keys).distinct()
+# --- one row per key -------------------------------------------------------------------------
 
+def _ranked_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, latest: bool) -> DataFrame:
+    ordering = [F.col(o).desc() if latest else F.col(o).asc() for o in order]
+    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*ordering)
+    return df.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
 
-def read_batches(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    """A table written batch by batch, without its batch column."""
-    return spark.read.parquet(target).select(*columns)
 
+def _order_names(order: Sequence[Column]) -> list[str]:
+    return [f"__o{i}" for i in range(len(order))]
 
-# --- merging the latest arrival of each key --------------------------------------------------
 
-def start_latest_arrival_merge(
+def start_key_staging(
     decoded: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    prepare: Callable[[DataFrame], DataFrame],
-    target: str,
+    staged: str,
     checkpoint: str,
     *,
+    latest: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch into a table keyed by ``keys``: the greatest record by ``order`` wins.
+    """Store each micro-batch's winning record per key: the least by ``order``, or the greatest if ``latest``.
 
-    Version ``N`` of the table is version ``N-1`` merged with batch ``N`` and
-    is written to its own folder; a replayed batch rebuilds the same version
-    from the same inputs, so a restart repeats no merge effect. ``prepare``
-    (for example a lookup) runs on the batch's winning rows before the merge.
-    The ordering columns are kept beside each row for later merges.
+    A batch neither reads nor rewrites what earlier ones stored, so its cost
+    follows its own records. The ordering values are kept beside each row;
+    ``read_winners`` compares the batches.
     """
-    spark = decoded.sparkSession
-    order_names = [f"__o{i}" for i in range(len(order))]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with_order = batch.select("*", *[o.alias(n) for o, n in zip(order, order_names)])
-        best = _ranked_first(with_order, keys, [F.col(n) for n in order_names], descending=True)
-        prepared = prepare(best)
-        previous = _latest_version(spark, target, batch_id)
-        if previous is not None:
-            prepared = _ranked_first(
-                previous.unionByName(prepared), keys, [F.col(n) for n in order_names], descending=True
-            )
-        prepared.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
-
-    return _start(decoded, merge, checkpoint, "append", trigger)
-
-
-def _latest_version(spark: SparkSession, target: str, before: int) -> DataFrame | None:
-    earlier = [i for i in _batch_ids(spark, target) if i < before]
-    if not earlier:
-        return None
-    return spark.read.parquet(_batch_folder(target, max(earlier)))
-
-
-def read_latest_version(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    """The merged table as of the last committed batch."""
-    version = _latest_version(spark, target, 1 << 62)
-    if version is None:
-        raise FileNotFoundError(f"no merged version under {target}")
-    return version.select(*columns)
+    names = _order_names(order)
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        with_order = batch.select("*", *[o.alias(n) for o, n in zip(order, names)])
+        _ranked_first(with_order, keys, names, latest=latest).write.mode("overwrite").parquet(_batch_folder(staged, batch_id))
+
+    return _start(decoded, stage, checkpoint, "append", trigger)
+
+
+def read_winners(
+    spark: SparkSession, staged: str, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str], *, latest: bool = False
+) -> DataFrame:
+    """One row per key over all batches, in whatever order the batches were read."""
+    return _ranked_first(spark.read.parquet(staged), keys, _order_names(order), latest=latest).select(*columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from litlake.sources.lake import sink_overwrite
+from litlake.sources.lake import replace_partition, sink_overwrite, sink_partitioned
 
 
 def test_replaces_a_table_from_an_earlier_run(spark, tmp_path):
@@ -15,7 +15,8 @@ def test_replaces_a_table_from_an_earlier_run(spark, tmp_path):
     assert sorted(r.id for r in spark.read.parquet(uri).collect()) == [0, 1, 2]
     sink_overwrite(spark.range(2), uri)
     assert sorted(r.id for r in spark.read.parquet(uri).collect()) == [0, 1]
-    assert [p.name for p in tmp_path.iterdir()] == ["t"]
+    # The two earlier copies stay beside the table, where readers skip them.
+    assert sorted(p.name.split("-")[0] for p in tmp_path.iterdir()) == [".replaced", ".replaced", "t"]
 
 
 def test_failed_write_keeps_the_previous_table(spark, tmp_path):
@@ -29,3 +30,14 @@ def test_failed_write_keeps_the_previous_table(spark, tmp_path):
         sink_overwrite(bad, uri)
     assert spark.read.parquet(uri).count() == 4
     assert [p.name for p in tmp_path.iterdir()] == ["t"]
+
+
+def test_a_year_is_replaced_alone_and_can_become_empty(spark, tmp_path):
+    uri = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, 2023), (2, 2024), (3, 2025)], "v int, ano long")
+    sink_partitioned(rows, uri)
+    untouched = sorted(p.name for p in (tmp_path / "t" / "ano=2023").iterdir())
+    replace_partition(spark.createDataFrame([(9, 2024), (8, 2023)], rows.schema), uri, 2024)
+    replace_partition(rows.where("ano = 2023"), uri, 2025)
+    assert sorted(tuple(r) for r in spark.read.parquet(uri).collect()) == [(1, 2023), (9, 2024)]
+    assert sorted(p.name for p in (tmp_path / "t" / "ano=2023").iterdir()) == untouched

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from litlake.plans import live
-from litlake.plans.bronze import BATCH_RECORDS, segmented_log_stream
-from litlake.plans.domain import STUDENT_KEY
+from litlake.operators.quality import DuplicateKeyError
+from litlake.plans import bronze, live
+from litlake.plans.bronze import BATCH_RECORDS, segmented_log_stream, source_log_stream
 from litlake.sources.catalog import read_source
 from litlake.sources.lake import Lake
 from litlake.streaming.events import decode_payloads
-from litlake.streaming.stateful import read_batches, read_latest_version, read_running_aggregate, run_to_end
-from tests.conftest import assert_same_rows
+from litlake.streaming.stateful import read_running_aggregate, run_to_end
+from tests.conftest import assert_same_rows, normalized
 
 ONE_BATCH = {"processingTime": "1 hour"}
 
@@ -50,54 +51,56 @@ def test_running_counts_survive_a_restart(spark, sf001, tmp_path):
 
 def test_upsert_survives_a_restart(spark, sf001, tmp_path):
     lake, log = _segments(spark, sf001, tmp_path)
-    directory = read_source(spark, sf001, "diretorio_municipio")
-    query, target = live.run_students_upsert(log, directory, lake, trigger=ONE_BATCH)
+    query, staged = live.run_students_upsert(log, lake, trigger=ONE_BATCH)
     _stop_after_first_batch(query)
-    query, _ = live.run_students_upsert(log, directory, lake)
+    query, _ = live.run_students_upsert(log, lake)
     run_to_end(query)
-    got = read_latest_version(spark, target, live.stream_upsert_columns())
-    assert_same_rows(got, live.STUDENTS_UPSERT_SQL, sf001)
+    live.publish_latest_arrivals(spark, staged, read_source(spark, sf001, "diretorio_municipio"), lake.clean("alunos"))
+    assert_same_rows(spark.read.parquet(lake.clean("alunos")), live.STUDENTS_UPSERT_SQL, sf001)
 
 
-def test_dedup_never_lands_a_key_twice_across_restarts(spark, sf001, tmp_path):
+def test_dedup_keeps_the_earliest_record_across_restarts(spark, sf001, tmp_path):
+    # The segments follow the shards, not the arrival times, so later batches hold earlier records.
     lake, log = _segments(spark, sf001, tmp_path)
-    query, target = live.run_dedup_landing(log, lake, trigger=ONE_BATCH)
+    query, staged = live.run_dedup_landing(log, lake, trigger=ONE_BATCH)
     _stop_after_first_batch(query)
     query, _ = live.run_dedup_landing(log, lake)
     run_to_end(query)
-    landed = read_batches(spark, target, live.PAYLOAD_COLUMNS)
-    keys = landed.groupBy(*STUDENT_KEY).count()
-    assert keys.where("count > 1").count() == 0
-    decoded = decode_payloads(read_source(spark, sf001, "alunos_eventos")).select(*STUDENT_KEY)
-    assert keys.count() == decoded.distinct().count()
+    live.publish_first_arrivals(spark, staged, str(tmp_path / "students"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "students")), live.DEDUP_STUDENTS_SQL, sf001)
 
 
-def test_upsert_fails_on_a_used_repeated_code(spark, sf0001, tmp_path):
+def test_upsert_refuses_a_used_repeated_code(spark, sf0001, tmp_path):
     directory = read_source(spark, sf0001, "diretorio_municipio")
-    used = decode_payloads(read_source(spark, sf0001, "alunos_eventos")).where(
-        "id_municipio IS NOT NULL"
-    ).first()["id_municipio"]
+    used = decode_payloads(read_source(spark, sf0001, "alunos_eventos")).where("id_municipio IS NOT NULL").first()["id_municipio"]
     repeated = directory.unionByName(directory.where(F.col("id_municipio") == used))
-    lake = Lake.under(str(tmp_path))
-    log = segmented_log_stream(spark, sf0001, lake, BATCH_RECORDS)
-    query, _ = live.run_students_upsert(log, repeated, lake)
-    try:
-        run_to_end(query)
-        raised = False
-    except Exception as err:
-        raised = "id_municipio" in str(err)
-    assert raised
-
-
-def test_watermarked_counts_are_hourly_and_never_exceed_the_log(spark, sf0001):
-    got = live.stream_windowed_counts_with_watermark(spark, sf0001).collect()
-    assert got
-    total = read_source(spark, sf0001, "alunos_eventos").count()
-    assert sum(r.records for r in got) <= total
-    for r in got:
-        assert (r.window_end - r.window_start).total_seconds() == 3600
-        assert r.window_start.minute == 0 and r.window_start.second == 0 and r.window_start.microsecond == 0
-    assert len({r.window_start for r in got}) == len(got)
+    query, staged = live.run_students_upsert(source_log_stream(spark, sf0001), Lake.under(str(tmp_path)))
+    run_to_end(query)
+    with pytest.raises(DuplicateKeyError):
+        live.publish_latest_arrivals(spark, staged, repeated, str(tmp_path / "students"))
+
+
+STREAM_JOBS = {
+    "landing": bronze.stream_students_to_bronze, "by_state": live.stream_students_by_state,
+    "unmatched": live.stream_unmatched_students, "by_hour": live.stream_arrivals_by_hour,
+    "dedup": live.stream_dedup_students, "upsert": live.silver_students_upsert,
+    "watermark": live.stream_windowed_counts_with_watermark,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_JOBS))
+def test_a_log_of_many_files_gives_the_same_rows(spark, sf0001, tmp_path, name):
+    log = tmp_path / "alunos_eventos.parquet"
+    read_source(spark, sf0001, "alunos_eventos").repartitionByRange(3, "arrival_ts").write.parquet(str(log))
+    (tmp_path / "diretorio_municipio.parquet").symlink_to(f"{sf0001}/diretorio_municipio.parquet")
+    one, many = (normalized(STREAM_JOBS[name](spark, str(folder)).collect()) for folder in (sf0001, tmp_path))
+    assert one and one == many
+
+
+def test_watermarked_counts_hold_the_whole_log(spark, sf001):
+    got = live.stream_windowed_counts_with_watermark(spark, sf001).collect()
+    assert sum(r.records for r in got) == read_source(spark, sf001, "alunos_eventos").count()
+    assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in got)
 
 
 def test_watermark_drops_only_records_a_day_behind(spark, tmp_path):

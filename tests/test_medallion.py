@@ -27,7 +27,8 @@ def test_end_to_end_outcomes(spark, sf0001, tmp_path):
     assert outcome["gold/indicador_municipio"][0] == "written"
     assert outcome["gold/evolucao_uf"][0] == "written"
     assert len(outcome) == 7 + 1 + 6 + 3
-    assert spark.sql("SELECT count(*) FROM meta_resultado WHERE ano = 2024").first()[0] >= 0
+    view = spark.table("meta_resultado")
+    assert view.where("ano = 2024").count() > 0 and dict(view.dtypes)["ano"] == "bigint"
 
 
 def test_failed_input_skips_dependents(spark, sf0001, tmp_path):
@@ -39,6 +40,8 @@ def test_failed_input_skips_dependents(spark, sf0001, tmp_path):
         (source / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
     outcome = {t: s for t, s, _ in medallion.run_medallion(spark, str(source), Lake.under(str(tmp_path / "lake")))}
     assert outcome["bronze/avaliacao_alfabetizacao/municipio"] == "failed"
+    # Sources after the failed one are not copied.
+    assert outcome["bronze/diretorios/municipio"] == "failed"
     assert outcome["silver/municipio"] == "skipped"
     assert outcome["gold/meta_resultado"] == "skipped"
     assert outcome["gold/evolucao_uf"] == "skipped"
