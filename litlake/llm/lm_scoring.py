@@ -31,6 +31,8 @@ PAGE_LEVELS = (1 << PAGE_BITS) // 8
 FREQUENT_WORDS = 1 << 19
 # Hashes that a counting task gathers before it hands on their counts.
 COUNT_AT_ONCE = 1 << 21
+# Scoring holds some twenty numbers per token, so it takes smaller slices.
+SCORED_BYTES = 2 << 20
 # Added to every word's count.
 ADDED = 0.1
 # Weight of the single-word model, in observations of the preceding word.
@@ -90,14 +92,14 @@ def _counter(order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return count
 
 
-def _positions(hashes: np.ndarray, level: int | np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(byte, bit) of each probe for ``level`` of the n-grams, within the whole filter."""
-    seed = mix(hashes + np.asarray(level, dtype=np.uint64) * _PAIR)
-    page = (hashes >> np.uint64(64 - PAGE_COUNT_BITS)) << np.uint64(PAGE_BITS)
+def _position(hashes: np.ndarray, level: int | np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+    """(byte, bit) of one probe for ``level`` of the n-grams, within the whole filter."""
+    seed = hashes * _PAIR + np.atleast_1d(level).astype(np.uint64) * END
+    seed ^= seed >> np.uint64(31)
     step = (seed >> np.uint64(32)) | np.uint64(1)
-    for i in range(PROBES):
-        at = page | ((seed + np.uint64(i) * step) & np.uint64((1 << PAGE_BITS) - 1))
-        yield (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
+    page = (hashes >> np.uint64(64 - PAGE_COUNT_BITS)) << np.uint64(PAGE_BITS)
+    at = page | ((seed + np.uint64(probe) * step) & np.uint64((1 << PAGE_BITS) - 1))
+    return (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
 
 
 def _build_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +130,8 @@ def _build_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, count = hashes[begin:begin + fit], levels[begin:begin + fit]
             each = np.repeat(own, count)
             level = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count) + 1
-            for at, bit in _positions(each, level):
+            for i in range(PROBES):
+                at, bit = _position(each, level, i)
                 np.bitwise_or.at(bits, at - page * size, bit)
     if page >= 0:
         yield done()
@@ -176,12 +179,14 @@ class BigramModel:
     def count(self, hashes: np.ndarray) -> np.ndarray:
         """Counts of n-grams as the filter knows them, to within their level."""
         level, left = np.zeros(len(hashes), dtype=np.int64), np.arange(len(hashes))
+        step = 0
         while len(left):
-            present = np.ones(len(left), dtype=bool)
-            for at, bit in _positions(hashes[left], level[left] + 1):
-                present &= (self.bits[at] & bit) != 0
-            left = left[present]
-            level[left] += 1
+            step += 1
+            # Most n-grams without this level fail at the first probe or two.
+            for i in range(PROBES):
+                at, bit = _position(hashes[left], step, i)
+                left = left[(self.bits[at] & bit) != 0]
+            level[left] = step
         return LEVEL_COUNTS[np.minimum(level, len(LEVEL_COUNTS) - 1)]
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
@@ -195,7 +200,7 @@ def _scorer(model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
         for batch in batches:
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), SCORED_BYTES):
                 all_tokens, first = tokens(part)
                 distinct, place = np.unique(all_tokens, return_inverse=True)
                 stored_count = m.count(distinct)
