@@ -53,29 +53,29 @@ def read_raw_students(spark: SparkSession, uri: str) -> DataFrame:
     return scan_layer(spark, uri, STUDENT_PAYLOAD_SCHEMA)
 
 
-def stream_students_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_students_to_bronze(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land the student stream from its oldest record until drained; the raw table."""
-    lake = Lake.fresh(spark, "stream-bronze")
+    lake = lake or Lake.fresh(spark, "stream-bronze")
     target, checkpoint = raw_student_paths(lake)
     land_until_drained(decode_payloads(source_log_stream(spark, source_dir)), target, checkpoint)
     return read_raw_students(spark, target)
 
 
-def stream_bounded_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_bounded_batches(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land the student stream reading at most 1,000 records per micro-batch."""
-    lake = Lake.fresh(spark, "stream-bounded")
+    lake = lake or Lake.fresh(spark, "stream-bounded")
     target, checkpoint = raw_student_paths(lake)
     stream = segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
     land_until_drained(decode_payloads(stream), target, checkpoint)
     return read_raw_students(spark, target)
 
 
-def stream_progress_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_progress_report(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Records per micro-batch and the running total while landing in 1,000-record batches.
 
     Each batch stores its own progress row beside the raw student table.
     """
-    lake = Lake.fresh(spark, "stream-progress")
+    lake = lake or Lake.fresh(spark, "stream-progress")
     target, checkpoint = raw_student_paths(lake)
     progress = f"{lake.bronze}/progress_{RAW_STUDENTS}"
     stream = segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
@@ -83,9 +83,9 @@ def stream_progress_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_progress(spark, progress)
 
 
-def stream_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_resume_after_stop(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land one batch, stop, restart on the same checkpoint until drained, restart again."""
-    lake = Lake.fresh(spark, "stream-resume")
+    lake = lake or Lake.fresh(spark, "stream-resume")
     target, checkpoint = raw_student_paths(lake)
     stream = decode_payloads(segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS))
     land_one_batch_then_stop(stream, target, checkpoint)
@@ -103,25 +103,25 @@ def full_reload_students(log: DataFrame, uri: str) -> None:
     sink_overwrite(decode_payloads(log), uri)
 
 
-def bronze_students_full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_students_full_reload(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Reread the whole student log as a batch and replace the raw table."""
-    lake = Lake.fresh(spark, "bronze-reload")
+    lake = lake or Lake.fresh(spark, "bronze-reload")
     target, _ = raw_student_paths(lake)
     full_reload_students(read_source(spark, source_dir, STUDENT_EVENTS), target)
     return read_raw_students(spark, target)
 
 
-def ingest_source_snapshot(spark: SparkSession, source_dir: str, name: str = "municipio") -> DataFrame:
+def ingest_source_snapshot(spark: SparkSession, source_dir: str, name: str = "municipio", lake: Lake | None = None) -> DataFrame:
     """Copy one batch source unchanged into the raw layer."""
-    lake = Lake.fresh(spark, "ingest-snapshot")
+    lake = lake or Lake.fresh(spark, "ingest-snapshot")
     source = next(s for s in BATCH_SOURCES if s.name == name)
     ingest_snapshot(read_source(spark, source_dir, name), lake.raw(source))
     return scan_layer(spark, lake.raw(source))
 
 
-def ingest_source_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_source_manifest(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Ingest the seven batch sources, one folder per dataset and table; rows landed per table."""
-    lake = Lake.fresh(spark, "ingest-manifest")
+    lake = lake or Lake.fresh(spark, "ingest-manifest")
     landed = ingest_manifest(spark, source_dir, lake)
     return spark.createDataFrame(landed, "table_name string, rows bigint")
 

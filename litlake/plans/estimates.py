@@ -1,9 +1,9 @@
 """Approximate summaries and samples of student microdata, per state and year.
 
-No job gathers a group's rows in one place: distinct counts use Spark's
-HyperLogLog++ sketch, built per task and merged after the shuffle, and
-percentiles work on per-score counts, so a state holding a third of all
-students costs a few rows per task rather than a third of the data in one task.
+No job gathers a group's rows in one place: distinct counts use HyperLogLog
+sketches per municipality, merged per state, and percentiles work on per-score
+counts, so a state holding a third of all students costs a few rows per task
+rather than a third of the data in one task.
 """
 
 from __future__ import annotations
@@ -17,37 +17,33 @@ from litlake.plans.domain import Sources
 from litlake.plans.silver import add_state
 
 QUANTILES = (0.10, 0.50, 0.90)
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# A distinct-count sketch has 2**SKETCH_BITS cells.
+SKETCH_BITS = 14
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20_240_101
 
 
-def _students_with_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = Sources(spark, source_dir)
-    return add_state(src.alunos, src.diretorio_municipio)
-
-
 def proficiency_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """10th, 50th and 90th percentile of proficiency per state and year.
 
-    Scores are first folded into (group, score) counts with map-side partial
-    aggregation, so a group costs one row per distinct score (scores have a
-    fixed resolution), never one row per student. A running count over each
+    Scores are first folded into (municipality, year, score) counts, and only
+    those look up their state, so a group costs one row per distinct score
+    (scores have a fixed resolution), never one row per student. A running count over each
     group's distinct scores then gives, for every score v, the number of
     students at or below v, and each percentile is the score whose count is
     closest to q * n (the smallest such score on a tie). Repeated scores are
     handled exactly, which a rank-based sketch cannot promise.
     """
     group = ["sigla_uf", "ano"]
-    per_score = (
-        _students_with_state(spark, source_dir)
-        .where(F.col("sigla_uf").isNotNull())
-        .select(*group, nan_to_null(F.col("proficiencia")).alias("p"))
+    src = Sources(spark, source_dir)
+    per_town = (
+        src.alunos.select("id_municipio", "ano", nan_to_null(F.col("proficiencia")).alias("p"))
         .where(F.col("p").isNotNull())
-        .groupBy(*group, "p")
+        .groupBy("id_municipio", "ano", "p")
         .agg(F.count("*").alias("c"))
     )
+    with_state = add_state(per_town, src.diretorio_municipio).where(F.col("sigla_uf").isNotNull())
+    per_score = with_state.groupBy(*group, "p").agg(F.sum("c").alias("c"))
     running = Window.partitionBy(*group).orderBy("p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)
     cumulative = per_score.select(
@@ -63,15 +59,18 @@ def proficiency_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def distinct_students_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and estimated distinct students per state and year (HyperLogLog++, 1% standard error)."""
-    return (
-        _students_with_state(spark, source_dir)
-        .where(F.col("sigla_uf").isNotNull())
-        .groupBy("sigla_uf", "ano")
-        .agg(
-            F.count("*").cast("bigint").alias("rows"),
-            F.approx_count_distinct("id_aluno", DISTINCT_RSD).cast("bigint").alias("approx_students"),
-        )
+    """Rows and estimated distinct students per state and year (HyperLogLog, standard error below 1%).
+
+    Each municipality and year has one sketch; the sketches of a state are merged.
+    """
+    src = Sources(spark, source_dir)
+    per_town = src.alunos.groupBy("id_municipio", "ano").agg(
+        F.count("*").alias("rows"), F.hll_sketch_agg("id_aluno", F.lit(SKETCH_BITS)).alias("sketch")
+    )
+    with_state = add_state(per_town, src.diretorio_municipio).where(F.col("sigla_uf").isNotNull())
+    return with_state.groupBy("sigla_uf", "ano").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("approx_students"),
     )
 
 
@@ -95,4 +94,4 @@ def stratified_student_sample(spark: SparkSession, source_dir: str) -> DataFrame
     src = Sources(spark, source_dir)
     # Exact repeated directory rows would otherwise repeat a student.
     lookup = src.diretorio_municipio.select("id_municipio", "sigla_uf").distinct()
-    return stratified_sample(add_state(src.alunos, lookup), SAMPLE_FRACTION, SAMPLE_SEED)
+    return add_state(stratified_sample(src.alunos, SAMPLE_FRACTION, SAMPLE_SEED), lookup)

@@ -31,7 +31,7 @@ from litlake.plans.domain import (
     Sources,
 )
 from litlake.plans.silver import add_state
-from litlake.sources.lake import Lake, replace_partition, scan_partitioned, sink_partitioned
+from litlake.sources.lake import Lake, replace_partition, scan_partitioned, sink_partitioned, store_report
 
 ATTAINMENT = "meta_resultado"
 INDICATOR = "indicador_municipio"
@@ -124,6 +124,7 @@ def publish_attainment(goals: DataFrame, clean_results: DataFrame, lake: Lake, *
     """
     check_goal_years(goals)
     report = {"unmapped_labels": unmapped_goal_rows(goals)}
+    store_report(goals.sparkSession, lake, ATTAINMENT, report)
     rows = attainment_rows(goals, clean_results)
     if year is None:
         sink_partitioned(rows, lake.analytic(ATTAINMENT))
@@ -163,47 +164,50 @@ def source_attainment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return attainment_rows(goals, checked_clean_results(src.municipio, src.diretorio_municipio))
 
 
-def _gold_from_sources(spark: SparkSession, source_dir: str, label: str) -> tuple[Lake, DataFrame, DataFrame]:
+def _checked_sources(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     src = Sources(spark, source_dir)
-    goals = src.meta_alfabetizacao_municipio
-    clean = checked_clean_results(src.municipio, src.diretorio_municipio)
-    return Lake.fresh(spark, label), goals, clean
+    return src.meta_alfabetizacao_municipio, checked_clean_results(src.municipio, src.diretorio_municipio)
 
 
-def gold_goal_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_goal_attainment(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the year-partitioned goal-attainment table and read it back."""
-    lake, goals, clean = _gold_from_sources(spark, source_dir, "gold-attainment")
+    goals, clean = _checked_sources(spark, source_dir)
+    lake = lake or Lake.fresh(spark, "gold-attainment")
     publish_attainment(goals, clean, lake)
     return read_gold(spark, lake, ATTAINMENT)
 
 
-def gold_municipal_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_municipal_indicator(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the year-partitioned municipal indicator table and read it back."""
-    lake, goals, clean = _gold_from_sources(spark, source_dir, "gold-indicator")
+    goals, clean = _checked_sources(spark, source_dir)
+    lake = lake or Lake.fresh(spark, "gold-indicator")
     check_goal_years(goals)
     sink_partitioned(municipal_indicator(attainment_rows(goals, clean)), lake.analytic(INDICATOR))
     return read_gold(spark, lake, INDICATOR)
 
 
-def gold_state_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_state_trend(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the year-partitioned state trend table and read it back."""
-    lake, goals, clean = _gold_from_sources(spark, source_dir, "gold-trend")
+    goals, clean = _checked_sources(spark, source_dir)
+    lake = lake or Lake.fresh(spark, "gold-trend")
     check_goal_years(goals)
     sink_partitioned(state_trend(attainment_rows(goals, clean)), lake.analytic(STATE_TREND))
     return read_gold(spark, lake, STATE_TREND)
 
 
-def gold_year_slice(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
+def gold_year_slice(spark: SparkSession, source_dir: str, year: int = 2024, lake: Lake | None = None) -> DataFrame:
     """SQL over the published attainment table for one year; only that partition is scanned."""
-    lake, goals, clean = _gold_from_sources(spark, source_dir, "gold-slice")
+    goals, clean = _checked_sources(spark, source_dir)
+    lake = lake or Lake.fresh(spark, "gold-slice")
     publish_attainment(goals, clean, lake)
     read_gold(spark, lake, ATTAINMENT).createOrReplaceTempView(ATTAINMENT)
     return spark.sql(f"SELECT * FROM {ATTAINMENT} WHERE ano = {int(year)}")
 
 
-def gold_rebuild_year(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+def gold_rebuild_year(spark: SparkSession, source_dir: str, year: int = 2025, lake: Lake | None = None) -> DataFrame:
     """Full build, then recompute one year and replace only its partition."""
-    lake, goals, clean = _gold_from_sources(spark, source_dir, "gold-rebuild")
+    goals, clean = _checked_sources(spark, source_dir)
+    lake = lake or Lake.fresh(spark, "gold-rebuild")
     publish_attainment(goals, clean, lake)
     publish_attainment(goals, clean, lake, year=year)
     return read_gold(spark, lake, ATTAINMENT)

@@ -48,53 +48,58 @@ def _arrival_order() -> list:
 
 # --- running counts ------------------------------------------------------------------------
 
-BY_STATE_KEYS = ("sigla_uf", "ano")
-BY_STATE_VALUES = ("records", "assessed", "mean_proficiencia")
+TOWN_KEYS = ("id_municipio", "ano")
+TOWN_VALUES = ("records", "assessed", "sum_proficiencia")
 
 
-def students_by_state_counts(decoded: DataFrame, directory: DataFrame) -> DataFrame:
-    """Streaming aggregate: records, assessed students and mean proficiency per (state, year)."""
-    return add_state(decoded, directory).groupBy(*BY_STATE_KEYS).agg(
+def town_counts(decoded: DataFrame) -> DataFrame:
+    """Streaming aggregate: records, assessed students and their score sum per (municipality, year).
+
+    States are looked up when the counts are read. So no event meets the
+    directory, however many events one municipality has.
+    """
+    return decoded.groupBy(*TOWN_KEYS).agg(
         F.count("*").cast("bigint").alias("records"),
         F.count("proficiencia").cast("bigint").alias("assessed"),
-        F.avg("proficiencia").alias("mean_proficiencia"),
+        F.sum("proficiencia").alias("sum_proficiencia"),
     )
 
 
-def run_students_by_state(log: DataFrame, directory: DataFrame, lake: Lake, *, trigger=None):
-    target, checkpoint = _paths(lake, "students_by_state")
-    query = start_running_aggregate(students_by_state_counts(_decoded(log), directory), target, checkpoint, trigger=trigger)
-    return query, target
+def run_town_counts(log: DataFrame, lake: Lake, *, trigger=None):
+    target, checkpoint = _paths(lake, "town_counts")
+    return start_running_aggregate(town_counts(_decoded(log)), target, checkpoint, trigger=trigger), target
 
 
-def stream_students_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Running counts of landed student events per state and year, kept in a checkpoint."""
-    lake = Lake.fresh(spark, "live-by-state")
-    query, target = run_students_by_state(
-        source_log_stream(spark, source_dir), Sources(spark, source_dir).diretorio_municipio, lake
-    )
-    run_to_end(query)
-    return read_running_aggregate(spark, target, BY_STATE_KEYS, BY_STATE_VALUES)
+def read_town_counts(spark: SparkSession, target: str, directory: DataFrame) -> DataFrame:
+    """The current counts of every municipality and year, with its state."""
+    return add_state(read_running_aggregate(spark, target, TOWN_KEYS, TOWN_VALUES), directory)
 
 
-UNMATCHED_VALUES = ("records", "unmatched")
+def counts_by_state(towns: DataFrame) -> DataFrame:
+    """Records, assessed students and mean proficiency per (state, year)."""
+    assessed = F.sum("assessed").cast("bigint")
+    return towns.groupBy("sigla_uf", "ano").agg(
+        F.sum("records").cast("bigint").alias("records"), assessed.alias("assessed"),
+        F.try_divide(F.sum("sum_proficiencia"), assessed).alias("mean_proficiencia"),
+    )
 
 
-def unmatched_counts(decoded: DataFrame, directory: DataFrame) -> DataFrame:
-    """Streaming aggregate: records and records without a state, per year."""
-    return add_state(decoded, directory).groupBy("ano").agg(
-        F.count("*").cast("bigint").alias("records"),
-        count_where(F.col("sigla_uf").isNull()).alias("unmatched"),
-    )
+def stream_students_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running counts of landed student events per state and year, kept in a checkpoint."""
+    query, target = run_town_counts(source_log_stream(spark, source_dir), Lake.fresh(spark, "live-by-state"))
+    run_to_end(query)
+    return counts_by_state(read_town_counts(spark, target, Sources(spark, source_dir).diretorio_municipio))
 
 
 def stream_unmatched_students(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, landed student events and those whose municipality has no state, kept in a checkpoint."""
-    lake = Lake.fresh(spark, "live-unmatched")
-    target, checkpoint = _paths(lake, "unmatched_students")
-    counts = unmatched_counts(_decoded(source_log_stream(spark, source_dir)), Sources(spark, source_dir).diretorio_municipio)
-    run_to_end(start_running_aggregate(counts, target, checkpoint))
-    return read_running_aggregate(spark, target, ("ano",), UNMATCHED_VALUES)
+    query, target = run_town_counts(source_log_stream(spark, source_dir), Lake.fresh(spark, "live-unmatched"))
+    run_to_end(query)
+    towns = read_town_counts(spark, target, Sources(spark, source_dir).diretorio_municipio)
+    unmatched = F.when(F.col("sigla_uf").isNull(), F.col("records")).otherwise(0)
+    return towns.groupBy("ano").agg(
+        F.sum("records").cast("bigint").alias("records"), F.sum(unmatched).cast("bigint").alias("unmatched")
+    )
 
 
 ARRIVAL_KEYS = ("shard_id", "window_start")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from litlake.plans import gold
 from litlake.plans.bronze import RAW_STUDENTS, raw_student_paths, source_log_stream
-from litlake.plans.domain import GOAL_TABLES, MUNICIPAL_KEY, STATE_KEY, STUDENT_KEY
-from litlake.plans.silver import add_state, promote
+from litlake.plans.domain import GOAL_TABLES
+from litlake.plans.silver import promote, promote_municipality, promote_state, promote_students
 from litlake.sources.catalog import BATCH_SOURCES, read_source
 from litlake.sources.lake import Lake, ingest_snapshot, scan_layer
 from litlake.streaming.events import decode_payloads, land_until_drained
@@ -84,7 +84,7 @@ def run_medallion(spark: SparkSession, source_dir: str, lake: Lake) -> list[tupl
 
     run.attempt(
         ["silver/uf"], [_raw_name(raw["uf"])],
-        lambda: [promote(read_raw("uf"), STATE_KEY, "uf", lake.clean("uf"))],
+        lambda: [promote_state(read_raw("uf"), lake)],
     )
 
     # One job promotes the goal tables in order: a failure leaves earlier tables
@@ -101,13 +101,11 @@ def run_medallion(spark: SparkSession, source_dir: str, lake: Lake) -> list[tupl
     directory = _raw_name(raw["diretorio_municipio"])
     run.attempt(
         ["silver/municipio"], [_raw_name(raw["municipio"]), directory],
-        lambda: [promote(add_state(read_raw("municipio"), read_raw("diretorio_municipio")), MUNICIPAL_KEY,
-                         "municipio", lake.clean("municipio"))],
+        lambda: [promote_municipality(read_raw("municipio"), read_raw("diretorio_municipio"), lake)["rows"]],
     )
     run.attempt(
         ["silver/alunos"], [f"bronze/{RAW_STUDENTS}", directory],
-        lambda: [promote(add_state(scan_layer(spark, students_uri), read_raw("diretorio_municipio")), STUDENT_KEY,
-                         "alunos", lake.clean("alunos"))],
+        lambda: [promote_students(scan_layer(spark, students_uri), read_raw("diretorio_municipio"), lake)["rows"]],
     )
 
     goals_clean = "silver/meta_alfabetizacao_municipio"
@@ -132,7 +130,7 @@ def run_medallion(spark: SparkSession, source_dir: str, lake: Lake) -> list[tupl
     return [(t, s, n) for t, (s, n) in run.status.items()]
 
 
-def medallion_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
+def medallion_end_to_end(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Run the whole lake once and report each table's outcome and row count."""
-    outcome = run_medallion(spark, source_dir, Lake.fresh(spark, "medallion"))
+    outcome = run_medallion(spark, source_dir, lake or Lake.fresh(spark, "medallion"))
     return spark.createDataFrame(outcome, "table_name string, status string, rows bigint")

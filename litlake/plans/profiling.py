@@ -6,6 +6,8 @@ report costs one scan of each table it covers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,16 +200,17 @@ def decode_municipal_networks(spark: SparkSession, source_dir: str) -> DataFrame
 def dictionary_code_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Codes used in coded columns, with their row counts and whether the dictionary labels them."""
     src = Sources(spark, source_dir)
-    parts = []
+    columns: dict[str, list[str]] = {}
     for table, column in CODED_COLUMNS:
-        parts.append(
-            src.table(table).where(F.col(column).isNotNull()).groupBy(F.col(column).alias("code"))
-            .agg(F.count("*").cast("bigint").alias("rows"))
-            .select(F.lit(table).alias("id_tabela"), F.lit(column).alias("nome_coluna"), "code", "rows")
-        )
-    used = parts[0]
-    for p in parts[1:]:
-        used = used.unionByName(p)
+        columns.setdefault(table, []).append(column)
+    # Each table is read once: its coded columns are counted together, then told apart.
+    parts = []
+    for table, coded in columns.items():
+        each = F.array(*[F.struct(F.lit(c).alias("nome_coluna"), F.col(c).alias("code")) for c in coded])
+        counts = src.table(table).groupBy(*coded).agg(F.count("*").alias("n"))
+        parts.append(counts.select(F.lit(table).alias("id_tabela"), F.inline(each), "n"))
+    used = reduce(DataFrame.unionByName, parts).where(F.col("code").isNotNull())
+    used = used.groupBy("id_tabela", "nome_coluna", "code").agg(F.sum("n").cast("bigint").alias("rows"))
     labelled = src.dicionario.where(F.col("valor").isNotNull()).select(
         "id_tabela", "nome_coluna", F.col("chave").alias("code")
     )

@@ -2,7 +2,9 @@
 
 Each job checks its key before writing; a repeated key raises
 :class:`~litlake.operators.quality.DuplicateKeyError` and writes nothing, so
-the previous clean table stays in place.
+the previous clean table stays in place. The audits of a state lookup are stored
+in the lake as a one-row report (``Lake.report``), whether or not the key check
+passes.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from litlake.plans.domain import (
     STUDENT_KEY,
     Sources,
 )
-from litlake.sources.lake import Lake, scan_layer, sink_overwrite
+from litlake.sources.lake import Lake, scan_layer, sink_overwrite, store_report
 
 
 def add_state(fact: DataFrame, directory: DataFrame) -> DataFrame:
@@ -73,6 +75,7 @@ def promote_municipality(municipio: DataFrame, directory: DataFrame, lake: Lake)
     report = directory_profile(directory).first().asDict()
     joined = add_state(municipio, directory)
     report["null_state_after_join"] = audit_null_attribute(joined, "sigla_uf")
+    store_report(joined.sparkSession, lake, "municipio", report)
     report["rows"] = promote(joined, MUNICIPAL_KEY, "municipio", lake.clean("municipio"))
     return report
 
@@ -81,41 +84,42 @@ def promote_students(students: DataFrame, directory: DataFrame, lake: Lake) -> d
     """Add the state to landed students, audit the lookup, check the key, write."""
     joined = add_state(students, directory)
     report = {"null_state_after_join": audit_null_attribute(joined, "sigla_uf")}
+    store_report(joined.sparkSession, lake, "alunos", report)
     report["rows"] = promote(joined, STUDENT_KEY, "alunos", lake.clean("alunos"))
     return report
 
 
-def silver_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_state(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean state results: ``uf`` unchanged, only if (ano, sigla_uf, rede) never repeats."""
-    lake = Lake.fresh(spark, "silver-state")
+    lake = lake or Lake.fresh(spark, "silver-state")
     promote_state(Sources(spark, source_dir).uf, lake)
     return scan_layer(spark, lake.clean("uf"))
 
 
-def silver_goals(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_goals(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean goal tables, each on its own key; one row per table written."""
     src = Sources(spark, source_dir)
-    lake = Lake.fresh(spark, "silver-goals")
+    lake = lake or Lake.fresh(spark, "silver-goals")
     written = promote_goals({name: src.table(name) for name, _ in GOAL_TABLES}, lake)
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
-def silver_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_municipality(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean municipal results with their state; fails on a repeated key after the join."""
     src = Sources(spark, source_dir)
-    lake = Lake.fresh(spark, "silver-municipality")
+    lake = lake or Lake.fresh(spark, "silver-municipality")
     promote_municipality(src.municipio, src.diretorio_municipio, lake)
     return scan_layer(spark, lake.clean("municipio"))
 
 
-def silver_students(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_students(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean students with their state, landed from the student stream.
 
     Redelivered or re-published events repeat (id_aluno, ano), so on such a
     log the job stops with DuplicateKeyError and writes nothing.
     """
-    raw = stream_students_to_bronze(spark, source_dir)
-    lake = Lake.fresh(spark, "silver-students")
+    lake = lake or Lake.fresh(spark, "silver-students")
+    raw = stream_students_to_bronze(spark, source_dir, lake)
     promote_students(raw, Sources(spark, source_dir).diretorio_municipio, lake)
     return scan_layer(spark, lake.clean("alunos"))
 

@@ -56,10 +56,11 @@ def student_partials(students: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def merge_partials(partials: DataFrame, by: list[str]) -> DataFrame:
-    """Sum partial measures up to coarser groups."""
+def merge_partials(partials: DataFrame, by: list[str], *more: Column) -> DataFrame:
+    """Sum partial measures up to coarser groups, with any ``more`` aggregates over the partial rows."""
     return partials.groupBy(*by).agg(
-        *[(F.sum(c).cast("bigint") if c in ("students", "assessed", "literate") else F.sum(c)).alias(c) for c in _PARTIALS]
+        *[(F.sum(c).cast("bigint") if c in ("students", "assessed", "literate") else F.sum(c)).alias(c) for c in _PARTIALS],
+        *more,
     )
 
 
@@ -131,36 +132,34 @@ def participation_by_municipality(spark: SparkSession, source_dir: str) -> DataF
 
 def school_literacy_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weighted literacy rate per school and year, with the municipality codes its rows use."""
-    students = Sources(spark, source_dir).alunos
-    m = student_partials(students, ["id_escola", "ano"])
-    towns = students.groupBy("id_escola", "ano").agg(F.count_distinct("id_municipio").cast("bigint").alias("municipalities"))
-    return m.join(towns, ["id_escola", "ano"]).select(
-        "id_escola", "ano", F.col("assessed").cast("bigint"), F.col("literate").cast("bigint"),
-        literacy_rate().alias("rate"), "municipalities",
-    )
+    # One partial row per municipality of a school, so counting rows counts municipalities.
+    per_town = student_partials(Sources(spark, source_dir).alunos, ["id_escola", "ano", "id_municipio"])
+    m = merge_partials(per_town, ["id_escola", "ano"], F.count("id_municipio").alias("municipalities"))
+    return m.select("id_escola", "ano", "assessed", "literate", literacy_rate().alias("rate"), "municipalities")
 
 
 def students_assessed_twice(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students with a row in the previous year, with their change in score.
 
-    Students are reduced to one row per (student, year); a repeated pair fails
-    the query while it runs. The self-join is on the student code, which is
-    evenly spread.
+    One window per student looks exactly one year back, so the rows are
+    shuffled once, by the student code, which is evenly spread. A student with
+    two rows in one year fails the query while it runs.
     """
-    students = Sources(spark, source_dir).alunos
-    once = students.groupBy("id_aluno", "ano").agg(
-        F.count("*").alias("__n"), F.first(_prof()).alias("proficiencia"), F.first("id_municipio").alias("id_municipio")
-    )
-    guard = F.when(F.col("__n") > 1, F.raise_error(F.lit("a student appears twice in one year")))
-    once = once.select(F.coalesce(guard.cast("string"), F.col("id_aluno")).alias("id_aluno"), "ano", "proficiencia", "id_municipio")
-    prev = once.select(
-        F.col("id_aluno").alias("__id"), (F.col("ano") + 1).alias("__next"),
-        F.col("proficiencia").alias("previous"), F.col("id_municipio").alias("__prev_town"),
+    by_year = Window.partitionBy("id_aluno").orderBy("ano")
+    year_before, same_year = by_year.rangeBetween(-1, -1), by_year.rangeBetween(0, 0)
+    rows = (
+        Sources(spark, source_dir).alunos.where(F.col("id_aluno").isNotNull() & F.col("ano").isNotNull())
+        .select("id_aluno", "ano", "id_municipio", _prof().alias("proficiencia"))
+        .withColumns({
+            "copies": F.count("*").over(same_year),
+            "before": F.first(F.struct("proficiencia", "id_municipio")).over(year_before),
+        })
     )
-    pairs = once.join(prev, (once["id_aluno"] == prev["__id"]) & (once["ano"] == prev["__next"]), "inner")
-    return pairs.select(
-        "id_aluno", "ano", "previous", "proficiencia", (F.col("proficiencia") - F.col("previous")).alias("change"),
-        (F.col("id_municipio") == F.col("__prev_town")).alias("same_municipality"),
+    repeated = F.when(F.col("copies") > 1, F.raise_error(F.lit("a student appears twice in one year")).cast("boolean"))
+    return rows.where(F.coalesce(repeated, F.col("before").isNotNull())).select(
+        "id_aluno", "ano", F.col("before.proficiencia").alias("previous"), "proficiencia",
+        (F.col("proficiencia") - F.col("before.proficiencia")).alias("change"),
+        (F.col("id_municipio") == F.col("before.id_municipio")).alias("same_municipality"),
     )
 
 

@@ -45,6 +45,9 @@ class Lake:
     def analytic(self, name: str) -> str:
         return f"{self.gold}/{name}"
 
+    def report(self, name: str) -> str:
+        return f"{self.silver}/reports/{name}"
+
 
 def _fs_and_path(spark: SparkSession, uri: str):
     jvm = spark.sparkContext._jvm
@@ -133,6 +136,12 @@ def replace_partition(df: DataFrame, uri: str, value: int, partition_col: str =
     _put_in_place(spark, staging if filled else None, folder)
 
 
+def store_report(spark: SparkSession, lake: Lake, name: str, counts: dict[str, int]) -> None:
+    """Replace a job's audit report in the lake: one row with a column per count."""
+    schema = ", ".join(f"{measure} bigint" for measure in counts)
+    sink_overwrite(spark.createDataFrame([tuple(counts.values())], schema), lake.report(name))
+
+
 def scan_layer(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
     """Read a stored Parquet table from a layer."""
     reader = spark.read

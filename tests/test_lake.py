@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from litlake.sources.lake import replace_partition, sink_overwrite, sink_partitioned
+from litlake.plans import gold, silver
+from litlake.sources.lake import Lake, replace_partition, sink_overwrite, sink_partitioned
+from tests.conftest import duck
 
 
 def test_replaces_a_table_from_an_earlier_run(spark, tmp_path):
@@ -41,3 +43,19 @@ def test_a_year_is_replaced_alone_and_can_become_empty(spark, tmp_path):
     replace_partition(rows.where("ano = 2023"), uri, 2025)
     assert sorted(tuple(r) for r in spark.read.parquet(uri).collect()) == [(1, 2023), (9, 2024)]
     assert sorted(p.name for p in (tmp_path / "t" / "ano=2023").iterdir()) == untouched
+
+
+def test_a_second_run_replaces_tables_and_reports(spark, sf0001, tmp_path):
+    lake = Lake.under(str(tmp_path))
+    for _ in range(2):
+        clean = silver.silver_municipality(spark, sf0001, lake)
+        attained = gold.gold_goal_attainment(spark, sf0001, lake=lake)
+    one = duck(sf0001).execute
+    assert clean.count() == one("SELECT count(*) FROM municipio").fetchone()[0]
+    assert attained.count() == one("SELECT count(*) FROM meta_alfabetizacao_municipio").fetchone()[0]
+    audit = spark.read.parquet(lake.report("municipio")).first()
+    rows, codes = one("SELECT count(*), count(DISTINCT id_municipio) FROM diretorio_municipio").fetchone()
+    assert (audit["rows"], audit["distinct_ids"]) == (rows, codes)
+    assert audit["null_state_after_join"] == clean.where("sigla_uf IS NULL").count()
+    unmapped = one("SELECT count(*) FROM meta_alfabetizacao_municipio WHERE coalesce(rede, '') NOT IN ('Municipal', 'Pública')").fetchone()
+    assert spark.read.parquet(lake.report(gold.ATTAINMENT)).first()["unmapped_labels"] == unmapped[0]

@@ -41,11 +41,11 @@ def _segments(spark, sf001, tmp_path):
 def test_running_counts_survive_a_restart(spark, sf001, tmp_path):
     lake, log = _segments(spark, sf001, tmp_path)
     directory = read_source(spark, sf001, "diretorio_municipio")
-    query, target = live.run_students_by_state(log, directory, lake, trigger=ONE_BATCH)
+    query, target = live.run_town_counts(log, lake, trigger=ONE_BATCH)
     _stop_after_first_batch(query)
-    query, _ = live.run_students_by_state(log, directory, lake)
+    query, _ = live.run_town_counts(log, lake)
     run_to_end(query)
-    got = read_running_aggregate(spark, target, live.BY_STATE_KEYS, live.BY_STATE_VALUES)
+    got = live.counts_by_state(live.read_town_counts(spark, target, directory))
     assert_same_rows(got, live.STUDENTS_BY_STATE_SQL, sf001)
 
 
