@@ -40,6 +40,8 @@ PRIOR = 400.0
 
 END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xA0761D6478BD642F)
+_IN_PAGE = np.uint64((1 << PAGE_BITS) - 1)
+_BITS = np.uint8(1) << np.arange(8, dtype=np.uint8)
 
 
 def _levels() -> np.ndarray:
@@ -92,14 +94,12 @@ def _counter(order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return count
 
 
-def _position(hashes: np.ndarray, level: int | np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
-    """(byte, bit) of one probe for ``level`` of the n-grams, within the whole filter."""
+def _probes(hashes: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first bit of the page, seed, step) for ``level`` of the n-grams; probe i is bit seed + i * step of the page."""
     seed = hashes * _PAIR + np.atleast_1d(level).astype(np.uint64) * END
     seed ^= seed >> np.uint64(31)
-    step = (seed >> np.uint64(32)) | np.uint64(1)
     page = (hashes >> np.uint64(64 - PAGE_COUNT_BITS)) << np.uint64(PAGE_BITS)
-    at = page | ((seed + np.uint64(probe) * step) & np.uint64((1 << PAGE_BITS) - 1))
-    return (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
+    return page, seed, (seed >> np.uint64(32)) | np.uint64(1)
 
 
 def _build_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,9 +130,10 @@ def _build_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, count = hashes[begin:begin + fit], levels[begin:begin + fit]
             each = np.repeat(own, count)
             level = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count) + 1
+            _, seed, step = _probes(each, level)
             for i in range(PROBES):
-                at, bit = _position(each, level, i)
-                np.bitwise_or.at(bits, at - page * size, bit)
+                at = (seed + np.uint64(i) * step) & _IN_PAGE
+                np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
     if page >= 0:
         yield done()
 
@@ -179,14 +180,19 @@ class BigramModel:
     def count(self, hashes: np.ndarray) -> np.ndarray:
         """Counts of n-grams as the filter knows them, to within their level."""
         level, left = np.zeros(len(hashes), dtype=np.int64), np.arange(len(hashes))
-        step = 0
+        number = 0
         while len(left):
-            step += 1
+            number += 1
+            page, seed, step = _probes(hashes.take(left), number)
             # Most n-grams without this level fail at the first probe or two.
-            for i in range(PROBES):
-                at, bit = _position(hashes[left], step, i)
-                left = left[(self.bits[at] & bit) != 0]
-            level[left] = step
+            for _ in range(PROBES):
+                at = page | (seed & _IN_PAGE)
+                found = self.bits.take((at >> np.uint64(3)).view(np.int64)) & _BITS.take((at & np.uint64(7)).view(np.int64))
+                kept = np.flatnonzero(found)
+                if len(kept) < len(left):
+                    left, page, seed, step = left.take(kept), page.take(kept), seed.take(kept), step.take(kept)
+                seed = seed + step
+            level[left] = number
         return LEVEL_COUNTS[np.minimum(level, len(LEVEL_COUNTS) - 1)]
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
