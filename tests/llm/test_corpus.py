@@ -94,6 +94,24 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty):
     assert links and all(groups[a]["group_id"] == groups[b]["group_id"] for a, b in links)
 
 
+def test_texts_on_the_edge_of_a_large_group(spark):
+    """A text that resembles only one member of a large group still joins it."""
+    def replaced(words, places, mark):
+        return [f"{mark}{i}" if i in places else w for i, w in enumerate(words)]
+
+    base = prose(21, 300).split()
+    texts = [replaced(base, {7 * k % 300}, f"copy{k}x") for k in range(60)]
+    for k in range(12):
+        near = replaced(base, {20 + k, 90 + k, 160 + k, 230 + k}, f"near{k}x")
+        texts += [near, replaced(near, {50 + k, 120 + k, 190 + k, 270 + k}, f"edge{k}x")]
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in texts]
+    similar = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    assert all(similar(60 + 2 * k, 61 + 2 * k) and not similar(0, 61 + 2 * k) for k in range(12))
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = by_id(near_duplicates.group_near_duplicates(rows))
+    assert {row["group_id"] for row in found.values()} == {0}
+
+
 def test_components_of_chain_and_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     roots = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
