@@ -1,10 +1,11 @@
 """Score texts with a bigram model held in a log-frequency Bloom filter.
 
-An n-gram seen c times is stored under each of the count levels up to c. A
+A word pair seen c times is stored under each of the count levels up to c. A
 count is read back by asking for level 1, 2, 3 and so on until one is missing,
-so frequent n-grams cost a few bits more and no n-gram itself is stored. The
-filter has a fixed size and is broadcast; it is cut into pages that are built
-by separate tasks, each keeping the most frequent n-grams that fit.
+so frequent pairs cost a few bits more and no pair itself is stored. The filter
+has a fixed size and is broadcast; it is cut into pages that are built by
+separate tasks, each keeping the most frequent pairs that fit. The others stay
+in a table with their counts and are looked up by a join.
 """
 
 from __future__ import annotations
@@ -102,55 +103,74 @@ def _probes(hashes: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np
     return page, seed, (seed >> np.uint64(32)) | np.uint64(1)
 
 
-def _build_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Filter pages from (page, hash, count) rows, each page's rows together and the frequent first."""
+def _page_builder(levels_per_page: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn (page, hash, count) rows, each page's rows together and the frequent first, into pages and what they leave out.
+
+    A row with ``bits`` is a page, and its ``count`` tells how many pairs did not
+    fit. Each of these has a row with its ``hash`` and count.
+    """
     size = (1 << PAGE_BITS) // 8
-    page, bits, room = -1, np.zeros(0, dtype=np.uint8), 0
-
-    def done() -> pa.RecordBatch:
-        return pa.record_batch([pa.array([page], pa.int32()), pa.array([bits.tobytes()], pa.binary())], names=["page", "bits"])
-
-    for batch in batches:
-        pages = batch.column(0).to_numpy()
-        hashes = batch.column(1).to_numpy().view(np.uint64)
-        levels = np.searchsorted(LEVELS, batch.column(2).to_numpy(), side="right")
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(pages)) + 1, [len(pages)]])
-        for begin, end in zip(edges[:-1], edges[1:]):
-            if begin == end:
-                continue
-            if pages[begin] != page:
-                if page >= 0:
-                    yield done()
-                page, bits, room = int(pages[begin]), np.zeros(size, dtype=np.uint8), PAGE_LEVELS
-            used = np.cumsum(levels[begin:end])
-            fit = int(np.searchsorted(used, room, side="right"))
-            room = room - int(used[fit - 1]) if fit else room
-            if fit < end - begin:
-                room = 0
-            own, count = hashes[begin:begin + fit], levels[begin:begin + fit]
-            each = np.repeat(own, count)
-            level = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count) + 1
-            _, seed, step = _probes(each, level)
-            for i in range(PROBES):
-                at = (seed + np.uint64(i) * step) & _IN_PAGE
-                np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-    if page >= 0:
-        yield done()
+    names = ["page", "bits", "hash", "count"]
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page, bits, room, left_out = -1, np.zeros(0, dtype=np.uint8), 0, 0
+
+        def done() -> pa.RecordBatch:
+            columns = [pa.array([page], pa.int32()), pa.array([bits.tobytes()], pa.binary()), pa.nulls(1, pa.int64()), pa.array([left_out], pa.int64())]
+            return pa.record_batch(columns, names=names)
+
+        for batch in batches:
+            pages = batch.column(0).to_numpy()
+            hashes = batch.column(1).to_numpy().view(np.uint64)
+            levels = np.searchsorted(LEVELS, batch.column(2).to_numpy(), side="right")
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(pages)) + 1, [len(pages)]])
+            for begin, end in zip(edges[:-1], edges[1:]):
+                if begin == end:
+                    continue
+                if pages[begin] != page:
+                    if page >= 0:
+                        yield done()
+                    page, bits, room, left_out = int(pages[begin]), np.zeros(size, dtype=np.uint8), levels_per_page, 0
+                used = np.cumsum(levels[begin:end])
+                fit = int(np.searchsorted(used, room, side="right"))
+                room = room - int(used[fit - 1]) if fit else room
+                if fit < end - begin:
+                    room = 0
+                    rest = batch.slice(begin + fit, end - begin - fit)
+                    left_out += len(rest)
+                    yield pa.record_batch([rest.column(0), pa.nulls(len(rest), pa.binary()), rest.column(1), rest.column(2)], names=names)
+                own, count = hashes[begin:begin + fit], levels[begin:begin + fit]
+                each = np.repeat(own, count)
+                level = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count) + 1
+                _, seed, step = _probes(each, level)
+                for i in range(PROBES):
+                    at = (seed + np.uint64(i) * step) & _IN_PAGE
+                    np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+        if page >= 0:
+            yield done()
+
+    return build
 
 
 @dataclass
 class BigramModel:
-    """Totals of the training tokens, the filter, and exact counts of frequent words."""
+    """Totals of the training tokens, the filter of pairs, and exact counts of frequent words.
+
+    ``full`` marks the pages that leave pairs out; ``every_word`` tells that no
+    word is missing from ``words``.
+    """
 
     tokens: int
     distinct: int
     bits: np.ndarray
+    full: np.ndarray
+    every_word: bool
     words: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame) -> tuple["BigramModel", DataFrame]:
-        """Learn from the ``text`` of all rows; also returns the counts of every word."""
+    def fit(cls, texts: DataFrame) -> tuple["BigramModel", DataFrame, DataFrame]:
+        """Learn from the ``text`` of all rows; also returns the counts of every word and of the pairs outside the filter."""
         texts = texts.select(F.coalesce(column("text").cast("string"), F.lit("")).alias("text"))
         kind = "hash long, count long"
         total = F.sum("count").alias("count")
@@ -167,24 +187,28 @@ class BigramModel:
         frequent = words.where(F.lit(False) if least is None else level >= least).toArrow().sort_by("hash")
         page = F.shiftrightunsigned("hash", 64 - PAGE_COUNT_BITS).cast("int")
         # One shuffle by page serves the counts, the order within a page and the filter.
-        counted = words.union(texts.mapInArrow(_counter(2), kind)).withColumn("page", page)
+        counted = texts.mapInArrow(_counter(2), kind).withColumn("page", page)
         counted = counted.repartition("page").groupBy("page", "hash").agg(total)
         ordered = counted.sortWithinPartitions("page", F.desc("count"), "hash")
         bits = np.zeros((1 << PAGE_COUNT_BITS, (1 << PAGE_BITS) // 8), dtype=np.uint8)
-        pages = ordered.mapInArrow(_build_pages, "page int, bits binary").toArrow()
-        for number, built in zip(pages.column("page").to_pylist(), pages.column("bits")):
-            bits[number] = np.frombuffer(built.as_buffer(), dtype=np.uint8)
+        full = np.zeros(1 << PAGE_COUNT_BITS, dtype=bool)
+        built = stored(ordered.mapInArrow(_page_builder(PAGE_LEVELS), "page int, bits binary, hash long, count long"), "pair-filter")
+        pages = built.where("bits is not null").select("page", "bits", "count").toArrow()
+        for number, own, left_out in zip(pages.column("page").to_pylist(), pages.column("bits"), pages.column("count").to_pylist()):
+            bits[number] = np.frombuffer(own.as_buffer(), dtype=np.uint8)
+            full[number] = left_out > 0
         found = [frequent.column(c).to_numpy() for c in ("hash", "count")]
-        return cls(all_tokens, distinct, bits.reshape(-1), *found), words
+        model = cls(all_tokens, distinct, bits.reshape(-1), full, len(frequent) == distinct, *found)
+        return model, words, built.where("hash is not null").select("hash", "count")
 
     def count(self, hashes: np.ndarray) -> np.ndarray:
-        """Counts of n-grams as the filter knows them, to within their level."""
+        """Counts of pairs as the filter knows them, to within their level."""
         level, left = np.zeros(len(hashes), dtype=np.int64), np.arange(len(hashes))
         number = 0
         while len(left):
             number += 1
             page, seed, step = _probes(hashes.take(left), number)
-            # Most n-grams without this level fail at the first probe or two.
+            # Most pairs without this level fail at the first probe or two.
             for _ in range(PROBES):
                 at = page | (seed & _IN_PAGE)
                 found = self.bits.take((at >> np.uint64(3)).view(np.int64)) & _BITS.take((at & np.uint64(7)).view(np.int64))
@@ -195,13 +219,26 @@ class BigramModel:
             level[left] = number
         return LEVEL_COUNTS[np.minimum(level, len(LEVEL_COUNTS) - 1)]
 
+    def word_counts(self, hashes: np.ndarray) -> np.ndarray:
+        """Exact counts of words; 0 for those outside the table."""
+        if not len(self.words):
+            return np.zeros(len(hashes), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.words, signed(hashes)), len(self.words) - 1)
+        return np.where(self.words[at] == signed(hashes), self.counts[at], 0)
+
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         return (counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
 
 
 def _scorer(model):
-    """A pass from (row, text) to token counts, scores and the words that are not in the frequent table."""
-    names = ["row", "n_tokens", "n_known", "base_score", "score", "rare"]
+    """A pass from (row, text) to token counts, scores, and the words and pairs that are still to be looked up.
+
+    The probability of a word after another, (pair + PRIOR * single) / (count of
+    the first + PRIOR), is the product of ``single``, of 1 / (1 + count / PRIOR)
+    and of 1 + pair / (PRIOR * single). So each word and each pair adds a part of
+    its own to the score, whenever its count is found.
+    """
+    names = ["row", "n_tokens", "n_known", "base_score", "score", "rare", "open"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
@@ -209,28 +246,36 @@ def _scorer(model):
             for part in text_slices(batch.column(1), SCORED_BYTES):
                 all_tokens, first = tokens(part)
                 distinct, place = np.unique(all_tokens, return_inverse=True)
-                stored_count = m.count(distinct)
-                single = m.word_probability(stored_count)
+                exact = m.word_counts(distinct)
+                settled = (exact > 0) | m.every_word
+                single = m.word_probability(exact)
+                base = np.where(settled, np.log10(single), 0.0)
+                leading = np.where(distinct == END, 0.0, np.log10(1 + exact / PRIOR))
                 two, pair_place = np.unique(pairs(all_tokens), return_inverse=True)
-                together = np.minimum(m.count(two)[pair_place], stored_count[place[:-1]])
-                follows = (together + PRIOR * single[place[1:]]) / (stored_count[place[:-1]] + PRIOR)
-                probability = np.concatenate([[1.0], follows])
-                probability[first[:-1]] = single[place[first[:-1]]]
-                exact = np.zeros(len(distinct), dtype=np.int64)
-                if len(m.words):
-                    at = np.minimum(np.searchsorted(m.words, signed(distinct)), len(m.words) - 1)
-                    exact = np.where(m.words[at] == signed(distinct), m.counts[at], 0)
-                known = exact[place] > 0
-                base = np.where(known, np.log10(m.word_probability(exact))[place], 0.0)
-                rare = np.flatnonzero(~known)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(rare, first), pa.int32()), pa.array(signed(all_tokens[rare]))
-                )
+                count = m.count(two)
+                missing = (count == 0) & m.full[two >> np.uint64(64 - PAGE_COUNT_BITS)]
+                before, after = place[:-1], place[1:]
+                # No pair is more frequent than its first word, and none has a word that was never seen.
+                together = np.minimum(count[pair_place], np.where(settled, exact, np.inf)[before])
+                possible = (exact > 0) | ~settled
+                within = possible[before] & possible[after]
+                within[first[1:-1] - 1] = False
+                waits = within & (missing[pair_place] | (~settled[after] & (together > 0)))
+                gain = np.zeros(len(all_tokens))
+                at = np.flatnonzero(within & ~waits & (together > 0))
+                gain[at] = np.log10(1 + together[at] / (PRIOR * single[after[at]]))
+                rare, waits = np.flatnonzero(~settled[place]), np.flatnonzero(waits)
+                second = after[waits]
+                unknown = pa.StructArray.from_arrays([
+                    pa.array(signed(two[pair_place[waits]])), pa.array(together[waits]),
+                    pa.array(signed(distinct[second]), mask=settled[second]), pa.array(exact[second]),
+                ], names=["hash", "together", "second", "second_count"])
+                total = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(part.first_row, part.rows), pa.array(np.diff(first)),
-                    pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
-                    pa.array(np.add.reduceat(base, first[:-1])),
-                    pa.array(np.add.reduceat(np.log10(probability), first[:-1])), lists,
+                    total((exact > 0).astype(np.int64)[place]), total(base[place]), total((base - leading)[place] + gain),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first), pa.int32()), pa.array(signed(all_tokens[rare]))),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(waits, first), pa.int32()), unknown),
                 ], names=names)
 
     return score
@@ -243,31 +288,45 @@ def score_texts(docs: DataFrame, learn_from: Column, *, keep: tuple[str, ...] =
     the end), ``n_known`` (those seen in training), ``train_tokens``,
     ``base_score`` (exact single-word counts) and ``score`` (the bigram model).
     A null text is an empty one and has an end only. Without training rows
-    every token is unseen. Words too rare for the broadcast table get their
-    exact counts by a join, so no count depends on its size. The filter keeps
-    its size as the corpus grows and then leaves out the rarest n-grams, which
-    the single-word model covers.
+    every token is unseen. Words too rare for the broadcast table and pairs too
+    rare for the filter get their exact counts by a join, so every n-gram counts
+    while the broadcast parts keep their size as the corpus grows.
     """
-    model, words = BigramModel.fit(docs.where(learn_from))
+    model, words, left_out = BigramModel.fit(docs.where(learn_from))
     kept = F.struct(F.monotonically_increasing_id().alias("id"), *[column(c).alias(f"keep_{i}") for i, c in enumerate(keep)])
     df = docs.select(kept.alias("row"), column("text").cast("string").alias("text"))
     kind = df.schema["row"].dataType.simpleString()
-    schema = f"row {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    schema = (
+        f"row {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>, "
+        "open array<struct<hash:long,together:double,second:long,second_count:long>>"
+    )
     scored = stored(df.mapInArrow(_scorer(docs.sparkSession.sparkContext.broadcast(model)), schema), "scored-texts")
+    single = lambda count: (count + ADDED) / F.lit(model.tokens + ADDED * (model.distinct + 1))
+
     rare = scored.select(F.col("row.id").alias("id"), F.explode("rare").alias("hash"))
     rare = rare.groupBy("id", "hash").agg(F.count("*").alias("times")).join(words, "hash", "left")
     seen = F.coalesce(F.col("count"), F.lit(0))
-    whole = F.lit(model.tokens + ADDED * (model.distinct + 1))
-    rare = rare.groupBy("id").agg(
-        F.sum(F.col("times") * F.log10((seen + ADDED) / whole)).alias("more_score"),
-        F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("more_known"),
-    )
-    joined = scored.drop("rare").withColumn("id", F.col("row.id")).join(rare, "id", "left")
+    alone = F.col("times") * F.log10(single(seen))
+    leading = F.when(F.col("hash") == int(END.view(np.int64)), 0.0).otherwise(F.col("times") * F.log10(1 + seen / PRIOR))
+    parts = rare.select("id", alone.alias("base"), (alone - leading).alias("more"), F.when(seen > 0, F.col("times")).otherwise(0).alias("known"))
+
+    met = scored.select(F.col("row.id").alias("id"), F.inline("open")).join(left_out, "hash", "left")
+    met = met.withColumn("together", F.coalesce("count", "together")).where("together > 0").drop("count")
+    if not model.every_word:
+        # Pairs whose second word is known go by their own hash, which spreads them and finds no word.
+        met = met.withColumn("word", F.coalesce("second", "hash")).join(words.toDF("word", "count"), "word", "left")
+        met = met.withColumn("second_count", F.when(F.col("second").isNull(), F.col("second_count")).otherwise(F.coalesce("count", F.lit(0))))
+    gain = F.log10(1 + F.col("together") / (PRIOR * single(F.col("second_count"))))
+    parts = parts.union(met.select("id", F.lit(0.0), gain, F.lit(0)))
+
+    more = parts.groupBy("id").agg(*[F.sum(c).alias(f"more_{c}") for c in ("base", "more", "known")])
+    joined = scored.drop("rare", "open").withColumn("id", F.col("row.id")).join(more, "id", "left")
     return joined.select(
         *[F.col(f"row.keep_{i}").alias(c) for i, c in enumerate(keep)], "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_score", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_more", F.lit(0.0))).alias("score"),
     )
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -201,6 +202,23 @@ def test_scores_match_exact_counts(docs, empty, monkeypatch):
     assert lm_scoring.score_texts(empty, empty["doc_id"] > 3).count() == 0
 
 
+@pytest.mark.parametrize("page_levels, frequent_words", [(1 << 15, 1 << 19), (1, 1 << 19), (1, 40), (1 << 15, 40)])
+def test_scores_count_every_pair(docs, monkeypatch, page_levels, frequent_words):
+    """Pairs and words that do not fit the broadcast parts count as much as those that do."""
+    monkeypatch.setattr(lm_scoring, "PAGE_LEVELS", page_levels)
+    monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", frequent_words)
+    small = docs.where("doc_id <> 11 and doc_id <> 12 and doc_id <> 13")
+    texts = {i: [*(t or "").lower().split(), None] for i, t in TEXTS.items() if i not in (11, 12, 13)}
+    learnt = [t for i, t in texts.items() if i > 3]
+    words = Counter(w for t in learnt for w in t)
+    pairs = Counter(p for t in learnt for p in zip(t, t[1:]))
+    single = lambda w: (words[w] + 0.1) / (words.total() + 0.1 * (len(words) + 1))
+    for i, row in by_id(lm_scoring.score_texts(small, small["doc_id"] > 3)).items():
+        own = texts[i]
+        follows = [(pairs[a, b] + 400 * single(b)) / (words[a] + 400) for a, b in zip(own, own[1:])]
+        assert row["score"] == pytest.approx(np.log10([single(own[0]), *follows]).sum(), rel=1e-4), i
+
+
 def test_secrets_are_scanned_once_per_content(spark, docs, empty, tmp_path):
     ledger = str(tmp_path / "ledger")
     texts = [
