@@ -113,6 +113,18 @@ def test_texts_on_the_edge_of_a_large_group(spark):
     assert {row["group_id"] for row in found.values()} == {0}
 
 
+def test_copies_among_many_texts_of_one_template(spark):
+    """Unlike texts that share most of their words hide no copies from each other."""
+    template, texts = prose(31, 170), {}
+    for k in range(1000):
+        texts[k] = f"{template} " + " ".join(f"own{k}x{i}" for i in range(30))
+    for k in range(60):
+        texts[1000 + k] = f"{template} " + " ".join(f"own{k}x{i}" if i < 10 else f"new{k}x{i}" for i in range(30))
+    found = by_id(near_duplicates.group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert [found[1000 + k]["group_id"] for k in range(60)] == list(range(60))
+    assert all(found[k]["group_size"] == (2 if k < 60 else 1) for k in range(1000))
+
+
 def test_components_of_chain_and_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     roots = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
