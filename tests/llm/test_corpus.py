@@ -125,6 +125,18 @@ def test_copies_among_many_texts_of_one_template(spark):
     assert all(found[k]["group_size"] == (2 if k < 60 else 1) for k in range(1000))
 
 
+def test_copies_with_a_repeated_passage(spark):
+    """A passage counts once, however often a copy repeats it."""
+    texts = {}
+    for k in range(80):
+        texts[k] = prose(400 + k, 204)
+        texts[100 + k] = f"{texts[k]} " + " ".join([prose(600 + k, 45)] * 10)
+    sets = {i: {tuple(words_of(t)[j:j + 5]) for j in range(len(t.split()) - 4)} for i, t in texts.items()}
+    assert all(len(sets[k] & sets[100 + k]) >= 0.8 * len(sets[k] | sets[100 + k]) for k in range(80))
+    found = by_id(near_duplicates.group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert [found[100 + k]["group_id"] for k in range(80)] == list(range(80))
+
+
 def test_components_of_chain_and_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     roots = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
