@@ -15,7 +15,20 @@ from litlake.sources.catalog import read_source
 
 DICE = 0.8
 
-# Licence names with the wordings that grant them.
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+)
+_BSD_SOURCE_BINARY = (
+    ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission. "
+)
+
+# Licence names with the wordings that grant them. Licences that share an opening have the conditions that tell them apart as well.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -25,15 +38,19 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    *((f"{short}-{version}", f"This work is licensed under the GNU {name} General Public License, version {version.removesuffix('.0')}.")
+      for short, name, version in (("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3.0"), ("AGPL", "Affero", "3.0"))),
+    *((short, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} General "
+              "Public License as published by the Free Software Foundation") for short, name in (("LGPL", "Lesser"), ("AGPL", "Affero"))),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
+    ("BSD", _BSD_OPENING),
+    ("BSD-2-Clause", _BSD_OPENING + _BSD_SOURCE_BINARY),
+    ("BSD-3-Clause", _BSD_OPENING + _BSD_SOURCE_BINARY + _BSD_NAMES),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.")
+      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 )
 
@@ -45,8 +62,11 @@ def _bigrams(part: TextSlice):
     return words, window_hashes(words.hashes, 2), rows[:-1] == rows[1:]
 
 
-def _matches(part: TextSlice, templates: list[np.ndarray], least: float) -> Iterator[tuple[int, int, float, int, int]]:
-    """(text, template, Dice, first word, end) of the best passage for each template that a text holds."""
+def _matches(part: TextSlice, templates: list[np.ndarray], least: float) -> Iterator[tuple[int, int, float, int, int, int]]:
+    """(text, template, Dice, first word, end, fit) of the best passage from each word on that matches a template.
+
+    The fit is the number of common bigrams less that of all others.
+    """
     words, grams, inside = _bigrams(part)
     rows = words.rows
     known = np.unique(np.concatenate(templates)) if templates else np.zeros(0, dtype=np.uint64)
@@ -61,11 +81,10 @@ def _matches(part: TextSlice, templates: list[np.ndarray], least: float) -> Iter
         shortest, longest = least / (2 - least) * len(template), (2 - least) / least * len(template)
         at = at[words.counts[rows[at]] - 1 >= shortest]
         reach = np.searchsorted(at, at + int(longest), side="right")
-        best: dict[int, tuple[float, int, int]] = {}
         for i in np.flatnonzero(reach - np.arange(len(at)) >= shortest).tolist():
             text = int(rows[at[i]])
             found: set[int] = set()
-            other = 0
+            other, best = 0, (0.0, 0, 0)
             previous = int(at[i]) - 1
             for p in at[i:reach[i]].tolist():
                 if rows[p] != text:
@@ -74,10 +93,10 @@ def _matches(part: TextSlice, templates: list[np.ndarray], least: float) -> Iter
                 found.add(int(grams[p]))
                 previous = p
                 dice = 2 * len(found) / (len(found) + other + len(template))
-                if dice >= least and dice > best.get(text, (0.0,))[0]:
-                    best[text] = (dice, int(at[i] - words.first[text]), int(p + 2 - words.first[text]))
-        for text, (dice, start, end) in best.items():
-            yield text, number, dice, start, end
+                if dice >= least and dice > best[0]:
+                    best = (dice, int(p + 2 - words.first[text]), 2 * len(found) - other - len(template))
+            if best[0]:
+                yield text, number, best[0], int(at[i] - words.first[text]), *best[1:]
 
 
 def _finder(named: list[tuple[str, np.ndarray]], least: float):
@@ -87,7 +106,12 @@ def _finder(named: list[tuple[str, np.ndarray]], least: float):
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 found: list[dict[str, dict]] = [{} for _ in range(part.rows)]
-                for text, number, dice, start, end in _matches(part, [t for _, t in named], least):
+                taken: list[list[tuple[int, int]]] = [[] for _ in range(part.rows)]
+                # Of overlapping passages only the one that fits best counts.
+                for text, number, dice, start, end, _ in sorted(_matches(part, [t for _, t in named], least), key=lambda m: (-m[5], -m[2], m[1], m[3])):
+                    if any(start < e and b < end for b, e in taken[text]):
+                        continue
+                    taken[text].append((start, end))
                     name = named[number][0]
                     if dice > found[text].get(name, {"dice": 0.0})["dice"]:
                         found[text][name] = {"licence": name, "dice": dice, "start": start, "end": end}
@@ -106,7 +130,7 @@ def find_licences(
 
     Texts and templates are reduced to lower-case words. A passage matches a
     template if the Dice coefficient of their sets of word bigrams is ``dice`` or
-    more. Returns the ``keep`` columns, ``licence`` (the best match, null if
+    more; of overlapping passages the best fit counts. Returns the ``keep`` columns, ``licence`` (the best match, null if
     there is none) and ``licences`` (each with its coefficient and word range,
     the best first; equal ones by name). A null text has none. Documents are
     read once and never shuffled.

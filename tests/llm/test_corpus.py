@@ -270,6 +270,20 @@ def test_licence_notices(spark, docs, empty):
     assert licences.find_licences(docs).count() == docs.count() and licences.find_licences(empty).count() == 0
 
 
+def test_close_licences_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {} Public License, version {}."
+    bsd = dict(licences.TEMPLATES)
+    notices = {
+        "GPL-3.0": gnu.format("General", 3), "GPL-2.0": gnu.format("General", 2), "LGPL-3.0": gnu.format("Lesser General", 3),
+        "AGPL-3.0": gnu.format("Affero General", 3), "CC-BY-3.0": "Licensed under CC BY 3.0.", "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+        "BSD-2-Clause": bsd["BSD-2-Clause"], "BSD-3-Clause": bsd["BSD-3-Clause"],
+    }
+    rows = [(name, f"{prose(1, 20)}. {text} {prose(2, 20)}") for name, text in notices.items()]
+    rows.append(("both", f"{notices['GPL-2.0']} {prose(3, 30)} {notices['GPL-3.0'].replace('This', 'Our')}"))
+    found = {r["doc_id"]: [x["licence"] for x in r["licences"]] for r in licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == {**{name: [name] for name in notices}, "both": ["GPL-2.0", "GPL-3.0"]}
+
+
 def test_address_rules_and_names(spark):
     page = "<p>red car red car blue boat boat</p>"
     urls = [
