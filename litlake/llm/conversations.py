@@ -146,20 +146,18 @@ EDGE_RUNS = "part long, last boolean, vector int, before int, exits array<int>"
 
 
 def _edge_runs(vectors: list[int]):
-    """Run the first and the last conversation of a part from each of ``vectors``."""
+    """(part, last, codes) rows, each run from all ``vectors``."""
 
-    def run(table: pa.Table) -> pa.Table:
-        table, starts = _conversations(table)
-        part, codes = table.column("part")[0].as_py(), table.column("code").to_pylist()
-        rows = []
-        for last, at in ((False, 0), (True, len(starts) - 2)):
-            own = codes[starts[at]:starts[at + 1]]
-            for vector in vectors:
-                before = _vectors_after(own, vector)[1]
-                exits = [_trace(own, vector, state)[2] for state in STATES]
-                rows.append({"part": part, "last": last, "vector": vector, "before": before, "exits": exits})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [("part", pa.int64()), ("last", pa.bool_()), ("vector", pa.int32()), ("before", pa.int32()), ("exits", pa.list_(pa.int32()))]
-        return pa.Table.from_pylist(rows, pa.schema(types))
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = [
+                    {"part": row["part"], "last": row["last"], "vector": vector, "before": _vectors_after(row["codes"], vector)[1],
+                     "exits": [_trace(row["codes"], vector, state)[2] for state in STATES]}
+                    for vector in vectors
+                ]
+                yield pa.RecordBatch.from_pylist(found, pa.schema(types))
 
     return run
 
@@ -172,11 +170,16 @@ def _cuts(turns: DataFrame) -> dict[int, Cut]:
     joined = {a["part"]: b["part"] for a, b in zip(parts, parts[1:]) if a["last"]["id"] == b["first"]["id"]}
     if not joined:
         return {row["part"]: Cut() for row in parts}
-    at_edge = F.col("conv_id").eqNullSafe(F.col("first.id")) | F.col("conv_id").eqNullSafe(F.col("last.id"))
-    rows = turns.join(edges, "part").where(at_edge).select("part", "place", "conv_id", "code")
+    # The codes of a part's first and last conversation, in one array each.
+    ends = edges.select("part", F.explode(F.array(
+        F.struct(F.lit(False).alias("last"), F.col("first.id").alias("id")), F.struct(F.lit(True).alias("last"), F.col("last.id").alias("id")),
+    )).alias("end")).select(F.col("part").alias("end_part"), "end.last", "end.id")
+    rows = turns.join(ends, (F.col("part") == F.col("end_part")) & F.col("conv_id").eqNullSafe(F.col("id")))
+    codes = F.array_sort(F.collect_list(F.struct("place", "code")))["code"]
+    rows = stored(rows.groupBy("part", "last").agg(codes.alias("codes")), "cut-conversations")
     runs, known, new = {}, {END_VECTOR}, {END_VECTOR}
     while new:
-        for row in rows.groupBy("part").applyInArrow(_edge_runs(sorted(new)), EDGE_RUNS).toLocalIterator():
+        for row in rows.mapInArrow(_edge_runs(sorted(new)), EDGE_RUNS).collect():
             runs[row["part"], row["last"], row["vector"]] = row["before"], row["exits"]
         new = {before for before, _ in runs.values()} - known
         known |= new
@@ -191,7 +194,7 @@ def _cuts(turns: DataFrame) -> dict[int, Cut]:
     return {part: Cut(state[part], kinds.get(part), after[part], part in joined) for part in after}
 
 
-TRACED = "place long, edits string, roles string, out_of_turn boolean"
+TRACED = "place long, fault string, edits string, roles string, out_of_turn boolean"
 IN_TURN = {(SYSTEM, USER), (USER, ASSISTANT), (ASSISTANT, USER)}
 
 
@@ -215,7 +218,7 @@ def _tracer(cuts):
             roles += more_roles
             previous = [None if at else cut.kind_before, *kinds[a:b - 1]]
             out_of_turn += [p is not None and (p, k) not in IN_TURN for p, k in zip(previous, kinds[a:b])]
-        return pa.table({"place": table.column("place"), "edits": edits, "roles": roles, "out_of_turn": out_of_turn})
+        return pa.table({"place": table.column("place"), "fault": table.column("fault"), "edits": edits, "roles": roles, "out_of_turn": out_of_turn})
 
     return trace
 
@@ -254,8 +257,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     facts = stored(facts.select("conv_id", "place", "part", "kind", fault.alias("fault"), code.alias("code")), "turn-faults")
 
     cuts = turns.sparkSession.sparkContext.broadcast(_cuts(facts))
-    traced = facts.select("conv_id", "place", "part", "kind", "code").groupBy("part").applyInArrow(_tracer(cuts), TRACED)
-    edited = ordered.join(facts.select("place", "fault"), "place").join(traced, "place")
+    traced = facts.groupBy("part").applyInArrow(_tracer(cuts), TRACED)
+    edited = ordered.join(traced, "place")
     edited = edited.withColumn("step", F.explode(F.sequence(F.lit(1), F.length("edits"))))
     edit, role = F.substring("edits", F.col("step"), F.lit(1)), F.substring("roles", F.col("step"), F.lit(1))
     edited = edited.withColumns({"edit": edit, "new_role": F.when(role == "u", "user").when(role == "a", "assistant")})
