@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from litlake.llm.frames import column
 from litlake.session import fresh_workspace
 from litlake.sources.catalog import read_source
-from litlake.sources.lake import child_names
+from litlake.sources.tables import child_names
 
 # Change this with any change to RULES: contents are then scanned again.
 RULES_VERSION = "1"
