@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -24,18 +22,6 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return col.isNull()
 
 
-def float_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-
-
-def nans_to_nulls(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Replace NaN by null in the given (default: all) floating columns."""
-    names = list(columns) if columns is not None else float_columns(df)
-    if not names:
-        return df
-    return df.withColumns({n: nan_to_null(F.col(f"`{n}`")) for n in names})
-
-
 def count_where(cond: Column) -> Column:
     """Number of rows where ``cond`` is true; 0 over no rows."""
     return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")

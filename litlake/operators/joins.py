@@ -96,3 +96,15 @@ def decode_dictionary(
     require_single_label(pairs, by="code")
     lookup = pairs.withColumnsRenamed({"code": code_column, "label": label_column})
     return enrich_lookup(df, lookup, [code_column], [label_column], null_safe=False)
+
+
+def enrich_unique(fact: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Left-join ``attrs`` of the one ``dim`` row with the same ``key``; fail when a used key has several.
+
+    The check is a filter, so it acts whichever columns are read. Null keys match each other.
+    """
+    lookup = dim.groupBy(key).agg(*[F.first(a).alias(a) for a in attrs], F.count("*").alias("__copies"))
+    joined = enrich_lookup(fact, lookup, [key], [*attrs, "__copies"])
+    message = F.concat(F.lit(f"lookup rows repeat key ({key}): "), F.coalesce(F.col(key).cast("string"), F.lit("null")))
+    single = F.when(F.col("__copies") > 1, F.raise_error(message).cast("boolean")).otherwise(True)
+    return joined.where(single).drop("__copies")

@@ -55,32 +55,6 @@ def key_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key tuples occurring more than once, with their number of copies."""
-    return key_counts(df, keys).where(F.col("copies") > 1)
-
-
-def surplus_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows beyond the first of each key tuple; 0 for an empty table."""
-    return int(key_profile(df, keys).select("surplus").first()[0])
-
-
-def require_unique(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
-    """Return ``df`` unchanged if ``keys`` never repeats, else raise DuplicateKeyError."""
-    surplus = surplus_rows(df, keys)
-    if surplus > 0:
-        raise DuplicateKeyError(table, keys, surplus)
-    return df
-
-
-def missing_counts(df: DataFrame) -> dict[str, int]:
-    """Null (or NaN for floats) count per column, in one pass."""
-    if not df.columns:
-        return {}
-    row = df.agg(*[count_where(is_missing(df, c)).alias(c) for c in df.columns]).first()
-    return {c: int(row[c]) for c in df.columns}
-
-
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column: rows and missing values, one pass per table."""
     parts = []
@@ -135,15 +109,10 @@ def table_shape(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFra
     return out
 
 
-def audit_null_attribute(df: DataFrame, attr: str) -> int:
-    """Rows whose looked-up attribute is null: unmatched rows plus matched nulls."""
-    return int(df.agg(count_where(F.col(attr).isNull()).alias("n")).first()[0])
-
-
 def period_column_status(
-    df: DataFrame, year_col: str, available_years: Sequence[int], first_year: int
+    df: DataFrame, year_col: str, available_years: Sequence[int], first_year: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Rows per distinct year with a status: before_goals, ok, no_goal_column or null_year."""
+    """Rows per distinct year, and ``by`` columns, with a status: before_goals, ok, no_goal_column or null_year."""
     years = sorted(set(int(y) for y in available_years))
     has_col = F.col(year_col).isin(years) if years else F.lit(False)
     status = (
@@ -153,20 +122,7 @@ def period_column_status(
         .otherwise("no_goal_column")
     )
     return (
-        df.groupBy(year_col)
+        df.groupBy(year_col, *by)
         .agg(F.count("*").cast("bigint").alias("rows"))
-        .select(F.col(year_col), "rows", status.alias("status"))
+        .select(F.col(year_col), *by, "rows", status.alias("status"))
     )
-
-
-def require_period_columns(df: DataFrame, year_col: str, available_years: Sequence[int], first_year: int) -> None:
-    """Fail when a year is null or has no period column (from ``first_year`` on)."""
-    bad = (
-        period_column_status(df, year_col, available_years, first_year)
-        .where(F.col("status").isin("no_goal_column", "null_year"))
-        .collect()
-    )
-    if bad:
-        raise PeriodColumnError(
-            "years without a goal column: " + ", ".join(f"{r[year_col]} ({r['status']})" for r in bad)
-        )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,6 @@ from pyspark.sql import functions as F
 from litlake.functions.columns import nan_to_null
 
 
-def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the listed columns, in the listed order."""
-    return df.select(*[F.col(f"`{c}`") for c in columns])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; names not present are ignored."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
 def recode_category(col: Column | str, mapping: Mapping[str, str]) -> Column:
     """Map labels to codes by exact match; any other value, or null, gives null."""
     c = F.col(col) if isinstance(col, str) else col

@@ -8,107 +8,147 @@ checkpoint makes a restart resume where the last committed batch ended.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from litlake.sources.catalog import BATCH_SOURCES, STUDENT_EVENTS, read_source, source_path
-from litlake.sources.lake import Lake, ingest_manifest, ingest_snapshot, scan_layer, sink_overwrite
+from litlake.sources.lake import Lake, ingest_manifest, ingest_snapshot
+from litlake.sources.tables import BATCH, read_table
 from litlake.streaming.events import (
     STUDENT_PAYLOAD_SCHEMA,
     decode_payloads,
-    land_one_batch_then_stop,
-    land_until_drained,
     publish_events,
     read_log_stream,
-    store_log_segments,
 )
-from litlake.streaming.stateful import read_progress, run_to_end, start_counted_landing
+from litlake.streaming.landing import Landing, read_progress
 
 RAW_STUDENTS = "alunos"
 # Records read by one micro-batch when landing is rate-limited.
 BATCH_RECORDS = 1000
+# A micro-batch takes log files up to this size, so that a failure costs no more than that.
+BATCH_BYTES = 256 << 30
+# Parts that a log is cut into when landing is to be stopped in between.
+STOPPABLE_PARTS = 4
 # Students in the repeatable sample, the first ones by (id_aluno, ano).
 SAMPLE_STUDENTS = 3000
 # Shards of a published student log.
 LOG_SHARDS = 4
 
 
-def source_log_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The captured student log as a stream, whether it is stored as one file or as a folder of files."""
-    return read_log_stream(spark, f"{source_path(source_dir, STUDENT_EVENTS)}*")
+def source_log_stream(spark: SparkSession, source_dir: str, log: str = STUDENT_EVENTS) -> DataFrame:
+    """A captured log as a stream, whether it is stored as one file or as a folder of files."""
+    # A stream source takes a folder or a pattern, and this pattern fits only the log itself.
+    path = source_path(source_dir, log)
+    return read_log_stream(spark, f"{path[:-1]}[{path[-1]}]", max_bytes_per_trigger=BATCH_BYTES)
 
 
 def segmented_log_stream(spark: SparkSession, source_dir: str, lake: Lake, max_records: int) -> DataFrame:
-    """The captured log re-stored as bounded segments, read one segment per micro-batch."""
-    segments = f"{lake.bronze}/_log/{STUDENT_EVENTS}"
-    store_log_segments(read_source(spark, source_dir, STUDENT_EVENTS), segments, max_records)
-    return read_log_stream(spark, segments, max_files_per_trigger=1)
+    """The captured log cut into segments of at most ``max_records`` records, read one per micro-batch.
+
+    Segments are made by a stream of their own. So a later run only cuts what came
+    since, and every segment stays the file that a landing may have read.
+    """
+    segments = f"{lake.bronze}/_log/{STUDENT_EVENTS}-{max_records}"
 
+    def cut(batch: DataFrame, batch_id: int) -> None:
+        order = [F.col("shard_id"), F.length("sequence_number"), F.col("sequence_number")]
+        ranged = batch.repartitionByRange(*order).sortWithinPartitions(*order)
+        ranged.write.mode("overwrite").option("maxRecordsPerFile", int(max_records)).parquet(f"{segments}/{BATCH}={batch_id}")
 
-def raw_student_paths(lake: Lake) -> tuple[str, str]:
-    target = f"{lake.bronze}/{RAW_STUDENTS}"
-    return target, f"{lake.bronze}/_checkpoints/{RAW_STUDENTS}"
+    stream = source_log_stream(spark, source_dir).writeStream.option("checkpointLocation", f"{segments}/_checkpoint")
+    stream.foreachBatch(cut).trigger(availableNow=True).start().awaitTermination()
+    return read_log_stream(spark, f"{segments}/{BATCH}=*", max_files_per_trigger=1)
 
 
-def read_raw_students(spark: SparkSession, uri: str) -> DataFrame:
-    return scan_layer(spark, uri, STUDENT_PAYLOAD_SCHEMA)
+def student_landing(spark: SparkSession, source_dir: str, lake: Lake, *, reading: str = "files", **options) -> Landing:
+    """The landing of the student log in the lake's raw student table.
+
+    Landings that read the log in the same way go on from each other. One that reads it
+    in another way starts a new version of the table.
+    """
+    source = f"{source_path(source_dir, STUDENT_EVENTS)} by {reading}"
+    return Landing(spark, raw_student_table(lake), source, STUDENT_PAYLOAD_SCHEMA, **options)
+
+
+def raw_student_table(lake: Lake) -> str:
+    return f"{lake.bronze}/{RAW_STUDENTS}"
 
 
 def stream_students_to_bronze(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land the student stream from its oldest record until drained; the raw table."""
     lake = lake or Lake.fresh(spark, "stream-bronze")
-    target, checkpoint = raw_student_paths(lake)
-    land_until_drained(decode_payloads(source_log_stream(spark, source_dir)), target, checkpoint)
-    return read_raw_students(spark, target)
+    student_landing(spark, source_dir, lake).drain(decode_payloads(source_log_stream(spark, source_dir)))
+    return read_table(spark, raw_student_table(lake))
 
 
 def stream_bounded_batches(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land the student stream reading at most 1,000 records per micro-batch."""
     lake = lake or Lake.fresh(spark, "stream-bounded")
-    target, checkpoint = raw_student_paths(lake)
-    stream = segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
-    land_until_drained(decode_payloads(stream), target, checkpoint)
-    return read_raw_students(spark, target)
+    _land_bounded(spark, source_dir, lake)
+    return read_table(spark, raw_student_table(lake))
+
+
+def _land_bounded(spark: SparkSession, source_dir: str, lake: Lake) -> tuple[Landing, str]:
+    progress = f"{lake.bronze}/progress_{RAW_STUDENTS}"
+    landing = student_landing(spark, source_dir, lake, reading=f"{BATCH_RECORDS} records", progress=progress)
+    landing.drain(decode_payloads(segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)))
+    return landing, progress
 
 
 def stream_progress_report(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Records per micro-batch and the running total while landing in 1,000-record batches.
 
-    Each batch stores its own progress row beside the raw student table.
+    Each batch stores its own progress row beside the raw student table, and adds to
+    the total of the batch before it.
     """
-    lake = lake or Lake.fresh(spark, "stream-progress")
-    target, checkpoint = raw_student_paths(lake)
-    progress = f"{lake.bronze}/progress_{RAW_STUDENTS}"
-    stream = segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS)
-    run_to_end(start_counted_landing(decode_payloads(stream), target, progress, checkpoint))
-    return read_progress(spark, progress)
+    landing, progress = _land_bounded(spark, source_dir, lake or Lake.fresh(spark, "stream-progress"))
+    return read_progress(spark, progress, landing)
 
 
-def stream_resume_after_stop(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Land one batch, stop, restart on the same checkpoint until drained, restart again."""
-    lake = lake or Lake.fresh(spark, "stream-resume")
-    target, checkpoint = raw_student_paths(lake)
-    stream = decode_payloads(segmented_log_stream(spark, source_dir, lake, BATCH_RECORDS))
-    land_one_batch_then_stop(stream, target, checkpoint)
-    land_until_drained(stream, target, checkpoint)
-    land_until_drained(stream, target, checkpoint)
-    return read_raw_students(spark, target)
+def stop_after_first_batch(query: StreamingQuery, *, timeout_s: float = 600) -> None:
+    """Stop a query that runs with a long trigger interval once its first micro-batch is committed."""
+    deadline = time.monotonic() + timeout_s
+    try:
+        while not any(p["numInputRows"] > 0 for p in query.recentProgress):
+            if query.exception() is not None:
+                raise query.exception()
+            if time.monotonic() > deadline:
+                raise TimeoutError("no micro-batch committed in time")
+            time.sleep(0.1)
+    finally:
+        query.stop()
 
 
-def full_reload_students(log: DataFrame, uri: str) -> None:
-    """Replace the raw student table with every record of the retained log, decoded.
+def stream_resume_after_stop(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Land a part of the log, stop, restart on the same checkpoint until drained, restart again.
 
-    The new copy is staged and swapped in only after it is complete, so a
-    malformed payload fails the run and leaves the earlier table in place.
+    Each run fills a new version of the table, which replaces the earlier one at the end.
     """
-    sink_overwrite(decode_payloads(log), uri)
+    lake = lake or Lake.fresh(spark, "stream-resume")
+    records = read_source(spark, source_dir, STUDENT_EVENTS).count()
+    part = max(-(-records // STOPPABLE_PARTS), 1)
+    stream = decode_payloads(segmented_log_stream(spark, source_dir, lake, part))
+    landing = student_landing(spark, source_dir, lake, reading=f"{part} records", renew=True)
+    if records:
+        stop_after_first_batch(landing.start(stream, trigger={"processingTime": "1 hour"}))
+    for _ in range(2):
+        landing.drain(stream)
+    return read_table(spark, raw_student_table(lake))
 
 
 def bronze_students_full_reload(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Reread the whole student log as a batch and replace the raw table."""
+    """Reread the whole retained student log and replace the raw table.
+
+    The new version comes with its own checkpoint, so a later landing goes on after
+    the reloaded records. It shows once it is complete: a malformed payload
+    fails the run and leaves the earlier table in place.
+    """
     lake = lake or Lake.fresh(spark, "bronze-reload")
-    target, _ = raw_student_paths(lake)
-    full_reload_students(read_source(spark, source_dir, STUDENT_EVENTS), target)
-    return read_raw_students(spark, target)
+    student_landing(spark, source_dir, lake, renew=True).drain(decode_payloads(source_log_stream(spark, source_dir)))
+    return read_table(spark, raw_student_table(lake))
 
 
 def ingest_source_snapshot(spark: SparkSession, source_dir: str, name: str = "municipio", lake: Lake | None = None) -> DataFrame:
@@ -116,7 +156,7 @@ def ingest_source_snapshot(spark: SparkSession, source_dir: str, name: str = "mu
     lake = lake or Lake.fresh(spark, "ingest-snapshot")
     source = next(s for s in BATCH_SOURCES if s.name == name)
     ingest_snapshot(read_source(spark, source_dir, name), lake.raw(source))
-    return scan_layer(spark, lake.raw(source))
+    return read_table(spark, lake.raw(source))
 
 
 def ingest_source_manifest(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -130,7 +170,7 @@ def _published_log(spark: SparkSession, students: DataFrame, label: str) -> Data
     lake = Lake.fresh(spark, label)
     log_uri = f"{lake.bronze}/_log/{RAW_STUDENTS}_published"
     publish_events(students, "id_municipio", log_uri, shards=LOG_SHARDS)
-    return scan_layer(spark, log_uri).select("partition_key", "data")
+    return spark.read.parquet(log_uri).select("partition_key", "data")
 
 
 def publish_student_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ STATE_KEY = ("ano", "sigla_uf", "rede")
 MUNICIPAL_KEY = ("ano", "id_municipio", "rede")
 NATIONAL_GOAL_KEY = ("ano", "rede")
 STUDENT_KEY = ("id_aluno", "ano")
-DIRECTORY_KEY = ("id_municipio",)
 
 # Goal tables name the school network with a label; results use a code.
 # Exact labels only: case, blanks and Unicode form count ("Pública" is the

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from litlake.functions.columns import count_where, nan_to_null
+from litlake.functions.columns import nan_to_null
 from litlake.operators.joins import enrich_lookup
-from litlake.operators.quality import DuplicateKeyError, key_profile, require_period_columns
+from litlake.operators.quality import PeriodColumnError, period_column_status
 from litlake.operators.transforms import (
     mask_when_null,
     meets_threshold,
@@ -30,37 +29,19 @@ from litlake.plans.domain import (
     NETWORK_LABEL_TO_CODE,
     Sources,
 )
-from litlake.plans.silver import add_state
-from litlake.sources.lake import Lake, replace_partition, scan_partitioned, sink_partitioned, store_report
+from litlake.plans.silver import add_state, promote_municipality, refuse_surplus, state_lookup_profile
+from litlake.sources.lake import Lake, store_findings
+from litlake.sources.tables import read_table, replace_partition, replace_table
 
 ATTAINMENT = "meta_resultado"
 INDICATOR = "indicador_municipio"
 STATE_TREND = "evolucao_uf"
 
-ATTAINMENT_SCHEMA = StructType(
-    [
-        StructField("id_municipio", StringType()),
-        StructField("sigla_uf", StringType()),
-        StructField("ano", LongType()),
-        StructField("indicador_alfabetizacao", DoubleType()),
-        StructField("meta_do_ano", DoubleType()),
-        StructField("bateu_meta", BooleanType()),
-    ]
-)
-INDICATOR_SCHEMA = StructType([ATTAINMENT_SCHEMA[c] for c in ("id_municipio", "sigla_uf", "ano", "indicador_alfabetizacao")])
-STATE_TREND_SCHEMA = StructType([ATTAINMENT_SCHEMA[c] for c in ("sigla_uf", "ano", "indicador_alfabetizacao")])
-SCHEMAS = {ATTAINMENT: ATTAINMENT_SCHEMA, INDICATOR: INDICATOR_SCHEMA, STATE_TREND: STATE_TREND_SCHEMA}
-
 
 def network_code(goals: DataFrame) -> F.Column:
     return recode_category(F.col("rede"), NETWORK_LABEL_TO_CODE)
 
 
-def unmapped_goal_rows(goals: DataFrame) -> int:
-    """Goal rows whose network label maps to no code (unknown labels and nulls)."""
-    return int(goals.agg(count_where(network_code(goals).isNull())).first()[0])
-
-
 def attainment_rows(goals: DataFrame, clean_results: DataFrame) -> DataFrame:
     """One row per goal row: municipality, state, year, rate, the year's goal, goal met.
 
@@ -102,54 +83,54 @@ def state_trend(rows: DataFrame) -> DataFrame:
     )
 
 
-def check_goal_years(goals: DataFrame) -> None:
-    """Fail before any write when a goal year is null or has no goal column."""
-    require_period_columns(goals, "ano", list(period_columns(goals, GOAL_PREFIX)), FIRST_GOAL_YEAR)
+def goal_status(goals: DataFrame) -> tuple[int, list[str]]:
+    """Goal rows whose network label maps to no code, and the years that are null or have no goal column.
+
+    One pass finds both, from the rows per year and kind of label.
+    """
+    labelled = goals.select("ano", network_code(goals).isNull().alias("unmapped"))
+    years = list(period_columns(goals, GOAL_PREFIX))
+    rows = period_column_status(labelled, "ano", years, FIRST_GOAL_YEAR, by=["unmapped"]).collect()
+    bad = {f"{row['ano']} ({row['status']})" for row in rows if row["status"] in ("no_goal_column", "null_year")}
+    return sum(row["rows"] for row in rows if row["unmapped"]), sorted(bad)
+
+
+def refuse_years(bad: list[str]) -> None:
+    if bad:
+        raise PeriodColumnError("years without a goal column: " + ", ".join(bad))
 
 
-def checked_clean_results(municipio: DataFrame, directory: DataFrame) -> DataFrame:
-    """Municipal results with their state, refused when the key repeats after the join."""
-    joined = add_state(municipio, directory)
-    surplus = key_profile(joined, MUNICIPAL_KEY).first()["surplus"]
-    if surplus > 0:
-        raise DuplicateKeyError("municipio", MUNICIPAL_KEY, int(surplus))
-    return joined
+def inspect_goals(goals: DataFrame, lake: Lake) -> None:
+    """Report unmapped labels in the lake, then fail before any write when a goal year has no goal column."""
+    unmapped, bad_years = goal_status(goals)
+    findings = {("meta_alfabetizacao_municipio", "unmapped_labels"): unmapped}
+    store_findings(goals.sparkSession, lake, "gold_goal_attainment", findings)
+    refuse_years(bad_years)
 
 
-def publish_attainment(goals: DataFrame, clean_results: DataFrame, lake: Lake, *, year: int | None = None) -> dict:
-    """Check goal years, report unmapped labels, write the attainment table.
+def publish_attainment(goals: DataFrame, clean_results: DataFrame, lake: Lake, *, year: int | None = None) -> None:
+    """Write the attainment table of inspected goals.
 
     With ``year`` only that year's goal rows are recomputed and only its
     partition is replaced.
     """
-    check_goal_years(goals)
-    report = {"unmapped_labels": unmapped_goal_rows(goals)}
-    store_report(goals.sparkSession, lake, ATTAINMENT, report)
     rows = attainment_rows(goals, clean_results)
     if year is None:
-        sink_partitioned(rows, lake.analytic(ATTAINMENT))
+        replace_table(rows, lake.analytic(ATTAINMENT), partition_by="ano")
     else:
-        replace_partition(rows, lake.analytic(ATTAINMENT), year)
-    return report
+        replace_partition(rows, lake.analytic(ATTAINMENT), "ano", year)
 
 
 def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    schema = SCHEMAS[name]
-    return scan_partitioned(spark, lake.analytic(name), schema.fieldNames(), schema)
+    """An analytic table; a filter on ``ano`` reads only those years' files."""
+    return read_table(spark, lake.analytic(name))
 
 
 def publish_derived(spark: SparkSession, lake: Lake) -> None:
     """Write the indicator and the state trend from the stored attainment table."""
     stored = read_gold(spark, lake, ATTAINMENT)
-    sink_partitioned(municipal_indicator(stored), lake.analytic(INDICATOR))
-    sink_partitioned(state_trend(stored), lake.analytic(STATE_TREND))
-
-
-def publish_gold(goals: DataFrame, clean_results: DataFrame, lake: Lake) -> dict:
-    """Write all three analytic tables; returns the unmapped-label report."""
-    report = publish_attainment(goals, clean_results, lake)
-    publish_derived(goals.sparkSession, lake)
-    return report
+    replace_table(municipal_indicator(stored), lake.analytic(INDICATOR), partition_by="ano")
+    replace_table(state_trend(stored), lake.analytic(STATE_TREND), partition_by="ano")
 
 
 def source_attainment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,55 +140,53 @@ def source_attainment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     that the directory doubles stops the analysis.
     """
     src = Sources(spark, source_dir)
-    goals = src.meta_alfabetizacao_municipio
-    check_goal_years(goals)
-    return attainment_rows(goals, checked_clean_results(src.municipio, src.diretorio_municipio))
+    goals, municipio, directory = src.meta_alfabetizacao_municipio, src.municipio, src.diretorio_municipio
+    refuse_years(goal_status(goals)[1])
+    refuse_surplus("municipio", MUNICIPAL_KEY, state_lookup_profile(municipio, directory, MUNICIPAL_KEY)["surplus_keys"])
+    return attainment_rows(goals, add_state(municipio, directory))
 
 
-def _checked_sources(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, source_dir: str, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """The inspected goal rows, and the clean municipal results as stored in the lake."""
     src = Sources(spark, source_dir)
-    return src.meta_alfabetizacao_municipio, checked_clean_results(src.municipio, src.diretorio_municipio)
+    inspect_goals(src.meta_alfabetizacao_municipio, lake)
+    promote_municipality(src.municipio, src.diretorio_municipio, lake)
+    return src.meta_alfabetizacao_municipio, read_table(spark, lake.clean("municipio"))
 
 
 def gold_goal_attainment(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the year-partitioned goal-attainment table and read it back."""
-    goals, clean = _checked_sources(spark, source_dir)
     lake = lake or Lake.fresh(spark, "gold-attainment")
-    publish_attainment(goals, clean, lake)
+    publish_attainment(*_inputs(spark, source_dir, lake), lake)
     return read_gold(spark, lake, ATTAINMENT)
 
 
+def _gold_derived(spark: SparkSession, source_dir: str, lake: Lake, name: str, derive) -> DataFrame:
+    rows = attainment_rows(*_inputs(spark, source_dir, lake))
+    replace_table(derive(rows), lake.analytic(name), partition_by="ano")
+    return read_gold(spark, lake, name)
+
+
 def gold_municipal_indicator(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the year-partitioned municipal indicator table and read it back."""
-    goals, clean = _checked_sources(spark, source_dir)
-    lake = lake or Lake.fresh(spark, "gold-indicator")
-    check_goal_years(goals)
-    sink_partitioned(municipal_indicator(attainment_rows(goals, clean)), lake.analytic(INDICATOR))
-    return read_gold(spark, lake, INDICATOR)
+    return _gold_derived(spark, source_dir, lake or Lake.fresh(spark, "gold-indicator"), INDICATOR, municipal_indicator)
 
 
 def gold_state_trend(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the year-partitioned state trend table and read it back."""
-    goals, clean = _checked_sources(spark, source_dir)
-    lake = lake or Lake.fresh(spark, "gold-trend")
-    check_goal_years(goals)
-    sink_partitioned(state_trend(attainment_rows(goals, clean)), lake.analytic(STATE_TREND))
-    return read_gold(spark, lake, STATE_TREND)
+    return _gold_derived(spark, source_dir, lake or Lake.fresh(spark, "gold-trend"), STATE_TREND, state_trend)
 
 
 def gold_year_slice(spark: SparkSession, source_dir: str, year: int = 2024, lake: Lake | None = None) -> DataFrame:
     """SQL over the published attainment table for one year; only that partition is scanned."""
-    goals, clean = _checked_sources(spark, source_dir)
-    lake = lake or Lake.fresh(spark, "gold-slice")
-    publish_attainment(goals, clean, lake)
-    read_gold(spark, lake, ATTAINMENT).createOrReplaceTempView(ATTAINMENT)
+    gold_goal_attainment(spark, source_dir, lake or Lake.fresh(spark, "gold-slice")).createOrReplaceTempView(ATTAINMENT)
     return spark.sql(f"SELECT * FROM {ATTAINMENT} WHERE ano = {int(year)}")
 
 
 def gold_rebuild_year(spark: SparkSession, source_dir: str, year: int = 2025, lake: Lake | None = None) -> DataFrame:
     """Full build, then recompute one year and replace only its partition."""
-    goals, clean = _checked_sources(spark, source_dir)
     lake = lake or Lake.fresh(spark, "gold-rebuild")
+    goals, clean = _inputs(spark, source_dir, lake)
     publish_attainment(goals, clean, lake)
     publish_attainment(goals, clean, lake, year=year)
     return read_gold(spark, lake, ATTAINMENT)

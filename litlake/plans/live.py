@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litlake.functions.columns import count_where
-from litlake.plans.bronze import source_log_stream
+from litlake.operators.joins import enrich_unique
+from litlake.plans.bronze import raw_student_table, source_log_stream
 from litlake.plans.domain import STUDENT_KEY, Sources
-from litlake.plans.silver import add_state, promote
-from litlake.sources.lake import Lake, scan_layer, sink_overwrite
+from litlake.plans.silver import add_state
+from litlake.sources.catalog import STUDENT_EVENTS, source_path
+from litlake.sources.lake import Lake
+from litlake.sources.tables import read_table, replace_table
 from litlake.streaming.events import STUDENT_PAYLOAD_SCHEMA, decode_payloads
+from litlake.streaming.merging import KeyedMerge, drop_merge_columns
 from litlake.streaming.stateful import (
     numeric_text_order,
     read_running_aggregate,
@@ -38,7 +42,8 @@ def _paths(lake: Lake, name: str) -> tuple[str, str]:
     return f"{lake.bronze}/_live/{name}", f"{lake.bronze}/_checkpoints/{name}"
 
 
-def _decoded(log: DataFrame) -> DataFrame:
+def decoded_log(log: DataFrame) -> DataFrame:
+    """The payloads of a log with each record's place in it."""
     return decode_payloads(log, keep=_LOG_COLUMNS)
 
 
@@ -67,7 +72,7 @@ def town_counts(decoded: DataFrame) -> DataFrame:
 
 def run_town_counts(log: DataFrame, lake: Lake, *, trigger=None):
     target, checkpoint = _paths(lake, "town_counts")
-    return start_running_aggregate(town_counts(_decoded(log)), target, checkpoint, trigger=trigger), target
+    return start_running_aggregate(town_counts(decoded_log(log)), target, checkpoint, trigger=trigger), target
 
 
 def read_town_counts(spark: SparkSession, target: str, directory: DataFrame) -> DataFrame:
@@ -84,16 +89,16 @@ def counts_by_state(towns: DataFrame) -> DataFrame:
     )
 
 
-def stream_students_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_students_by_state(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Running counts of landed student events per state and year, kept in a checkpoint."""
-    query, target = run_town_counts(source_log_stream(spark, source_dir), Lake.fresh(spark, "live-by-state"))
+    query, target = run_town_counts(source_log_stream(spark, source_dir), lake or Lake.fresh(spark, "live-by-state"))
     run_to_end(query)
     return counts_by_state(read_town_counts(spark, target, Sources(spark, source_dir).diretorio_municipio))
 
 
-def stream_unmatched_students(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_unmatched_students(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Per year, landed student events and those whose municipality has no state, kept in a checkpoint."""
-    query, target = run_town_counts(source_log_stream(spark, source_dir), Lake.fresh(spark, "live-unmatched"))
+    query, target = run_town_counts(source_log_stream(spark, source_dir), lake or Lake.fresh(spark, "live-unmatched"))
     run_to_end(query)
     towns = read_town_counts(spark, target, Sources(spark, source_dir).diretorio_municipio)
     unmatched = F.when(F.col("sigla_uf").isNull(), F.col("records")).otherwise(0)
@@ -114,11 +119,11 @@ def arrivals_by_hour_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def stream_arrivals_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_arrivals_by_hour(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Records per shard in hourly arrival windows, late ones included, kept in a checkpoint."""
-    lake = Lake.fresh(spark, "live-arrivals")
+    lake = lake or Lake.fresh(spark, "live-arrivals")
     target, checkpoint = _paths(lake, "arrivals_by_hour")
-    counts = arrivals_by_hour_counts(_decoded(source_log_stream(spark, source_dir)))
+    counts = arrivals_by_hour_counts(decoded_log(source_log_stream(spark, source_dir)))
     run_to_end(start_running_aggregate(counts, target, checkpoint))
     return read_running_aggregate(spark, target, ARRIVAL_KEYS, ARRIVAL_VALUES)
 
@@ -143,16 +148,16 @@ def watermarked_hourly_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def stream_windowed_counts_with_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_windowed_counts_with_watermark(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Hourly arrival counts under a one-day watermark.
 
     The log is read in its own files, so a record is late only if it was
     captured after records that arrived more than a day later.
     """
-    lake = Lake.fresh(spark, "live-watermark")
+    lake = lake or Lake.fresh(spark, "live-watermark")
     target, checkpoint = _paths(lake, "watermarked_counts")
     log = source_log_stream(spark, source_dir)
-    run_to_end(start_running_aggregate(watermarked_hourly_counts(_decoded(log)), target, checkpoint))
+    run_to_end(start_running_aggregate(watermarked_hourly_counts(decoded_log(log)), target, checkpoint))
     return read_running_aggregate(spark, target, WATERMARK_KEYS, ("records",))
 
 
@@ -160,47 +165,47 @@ def stream_windowed_counts_with_watermark(spark: SparkSession, source_dir: str)
 
 def run_dedup_landing(log: DataFrame, lake: Lake, *, trigger=None):
     staged, checkpoint = _paths(lake, "students_dedup")
-    return start_key_staging(_decoded(log), STUDENT_KEY, _arrival_order(), staged, checkpoint, trigger=trigger), staged
+    return start_key_staging(decoded_log(log), STUDENT_KEY, _arrival_order(), staged, checkpoint, trigger=trigger), staged
 
 
 def publish_first_arrivals(spark: SparkSession, staged: str, target: str) -> None:
     """Replace the table ``target`` by the earliest record of each student and year."""
-    sink_overwrite(read_winners(spark, staged, STUDENT_KEY, _arrival_order(), PAYLOAD_COLUMNS), target)
+    replace_table(read_winners(spark, staged, STUDENT_KEY, _arrival_order(), PAYLOAD_COLUMNS), target)
 
 
-def stream_dedup_students(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_dedup_students(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land one row per (id_aluno, ano): its earliest record, redeliveries and re-publications dropped."""
-    lake = Lake.fresh(spark, "live-dedup")
+    lake = lake or Lake.fresh(spark, "live-dedup")
     query, staged = run_dedup_landing(source_log_stream(spark, source_dir), lake)
     run_to_end(query)
-    target = f"{lake.bronze}/alunos"
+    target = f"{raw_student_table(lake)}_once"
     publish_first_arrivals(spark, staged, target)
-    return scan_layer(spark, target)
+    return read_table(spark, target)
 
 
-def run_students_upsert(log: DataFrame, lake: Lake, *, trigger=None):
-    staged, checkpoint = _paths(lake, "students_upsert")
-    query = start_key_staging(_decoded(log), STUDENT_KEY, _arrival_order(), staged, checkpoint, latest=True, trigger=trigger)
-    return query, staged
+def students_merge(spark: SparkSession, source: str, directory: DataFrame, uri: str, **options) -> KeyedMerge:
+    """The merge of a student log into a clean student table: each student's latest arrival, with the state added.
 
+    A municipality code that repeats in the directory would double its students,
+    so a used one stops the job and leaves the table as it was.
+    """
+    return KeyedMerge(
+        spark, uri, source, STUDENT_KEY, _arrival_order(), PAYLOAD_COLUMNS,
+        prepare=lambda rows: enrich_unique(rows, directory, "id_municipio", ["sigla_uf"]), **options,
+    )
 
-def publish_latest_arrivals(spark: SparkSession, staged: str, directory: DataFrame, target: str) -> None:
-    """Replace the clean student table by each student's latest record, with the state added.
 
-    A municipality code that repeats in the directory would double its
-    students, so a used one stops the job before the table is replaced.
-    """
-    latest = read_winners(spark, staged, STUDENT_KEY, _arrival_order(), PAYLOAD_COLUMNS, latest=True)
-    promote(add_state(latest, directory), STUDENT_KEY, "alunos", target)
+def read_merged_students(spark: SparkSession, uri: str) -> DataFrame:
+    return drop_merge_columns(read_table(spark, uri)).select(*PAYLOAD_COLUMNS, "sigla_uf")
 
 
-def silver_students_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_students_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the student stream into the clean student table, a later arrival replacing an earlier one."""
-    lake = Lake.fresh(spark, "live-upsert")
-    query, staged = run_students_upsert(source_log_stream(spark, source_dir), lake)
-    run_to_end(query)
-    publish_latest_arrivals(spark, staged, Sources(spark, source_dir).diretorio_municipio, lake.clean("alunos"))
-    return scan_layer(spark, lake.clean("alunos"))
+    lake = lake or Lake.fresh(spark, "live-upsert")
+    directory = Sources(spark, source_dir).diretorio_municipio
+    merge = students_merge(spark, source_path(source_dir, STUDENT_EVENTS), directory, lake.clean("alunos"))
+    merge.drain(decoded_log(source_log_stream(spark, source_dir)))
+    return read_merged_students(spark, lake.clean("alunos"))
 
 
 # Reference SQL (DuckDB dialect): the stream's final results equal these batch queries.

@@ -88,9 +88,10 @@ def proficiency_by_state_year(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def municipal_student_rates(students: DataFrame) -> DataFrame:
-    m = student_partials(students, ["id_municipio", "ano"])
-    return m.select("id_municipio", "ano", F.col("students").cast("bigint"), F.col("assessed").cast("bigint"),
+def municipal_student_rates(students: DataFrame, *more: str) -> DataFrame:
+    """Counts and weighted literacy rate per municipality and year; ``more`` columns depend on the municipality."""
+    m = student_partials(students, ["id_municipio", "ano", *more])
+    return m.select("id_municipio", "ano", *more, F.col("students").cast("bigint"), F.col("assessed").cast("bigint"),
                     F.col("literate").cast("bigint"), literacy_rate().alias("rate"))
 
 

@@ -31,6 +31,7 @@ BATCH_SOURCES: tuple[SourceTable, ...] = (
 
 STUDENTS = "alunos"
 STUDENT_EVENTS = "alunos_eventos"
+STUDENT_DELIVERIES = "alunos_remessas"
 
 
 def source_path(source_dir: str, name: str) -> str:

@@ -1,21 +1,22 @@
-"""The three lake layers and their Parquet readers and writers.
+"""The three layers of a lake and where their tables lie.
 
 Raw (bronze) holds unchanged copies, clean (silver) validated tables and
-analytic (gold) year-partitioned tables for SQL users.
+analytic (gold) year-partitioned tables for SQL users. All are versioned tables of
+:mod:`litlake.sources.tables`: read them with ``read_table``.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from litlake.sources.catalog import BATCH_SOURCES, SourceTable, read_source
 from litlake.session import fresh_workspace
+from litlake.sources.catalog import BATCH_SOURCES, SourceTable, read_source
+from litlake.sources.tables import publish, read_table, replace_table, stage, current, with_partitions
+
+FINDINGS_SCHEMA = "job string, table_name string, finding string, value bigint"
 
 
 @dataclass(frozen=True)
@@ -45,119 +46,17 @@ class Lake:
     def analytic(self, name: str) -> str:
         return f"{self.gold}/{name}"
 
-    def report(self, name: str) -> str:
-        return f"{self.silver}/reports/{name}"
-
-
-def _fs_and_path(spark: SparkSession, uri: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, path
-
-
-def child_names(spark: SparkSession, uri: str) -> list[str]:
-    """Names of the entries directly under ``uri``; empty when it does not exist."""
-    fs, path = _fs_and_path(spark, uri)
-    if not fs.exists(path):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(path)]
-
-
-def _put_in_place(spark: SparkSession, staged: str | None, uri: str) -> None:
-    """Move the table at ``uri`` aside and the one at ``staged`` there; without ``staged`` nothing takes its place.
-
-    An earlier copy is never deleted: it stays beside the table as
-    ``.replaced-<id>-<name>``, which Spark's readers skip, until the owner of the
-    storage expires it.
-    """
-    fs, target = _fs_and_path(spark, uri.rstrip("/"))
-    aside = None
-    if fs.exists(target):
-        _, aside = _fs_and_path(spark, f"{target.getParent()}/.replaced-{uuid.uuid4().hex[:12]}-{target.getName()}")
-        if not fs.rename(target, aside):
-            raise OSError(f"could not move {uri} aside")
-    if staged is None:
-        return
-    fs.mkdirs(target.getParent())
-    _, source = _fs_and_path(spark, staged)
-    if not fs.rename(source, target):
-        if aside is not None:
-            fs.rename(aside, target)
-        raise OSError(f"could not move {staged} to {uri}")
-
-
-def _staged(spark: SparkSession, uri: str, write: Callable[[str], None]) -> str:
-    """Write to a new folder beside ``uri``; a failing write leaves nothing there."""
-    fs, target = _fs_and_path(spark, uri.rstrip("/"))
-    staging = f"{target.getParent()}/.staging-{uuid.uuid4().hex[:12]}-{target.getName()}"
-    try:
-        write(staging)
-    except Exception:
-        _, folder = _fs_and_path(spark, staging)
-        if fs.exists(folder):
-            fs.delete(folder, True)
-        raise
-    return staging
-
-
-def sink_overwrite(df: DataFrame, uri: str) -> None:
-    """Replace an unpartitioned Parquet table once its new copy is complete.
-
-    A failing job (bad input, lost stage) leaves the previous table in place.
-    The plan may read the table that it replaces.
-    """
-    _put_in_place(df.sparkSession, _staged(df.sparkSession, uri, lambda to: df.write.parquet(to)), uri)
-
+    @property
+    def findings(self) -> str:
+        """What the jobs found in their data, one partition per job."""
+        return f"{self.silver}/_findings"
 
-def sink_partitioned(df: DataFrame, uri: str, partition_col: str = "ano") -> None:
-    """Replace a Parquet table with one folder per value of ``partition_col``, once the new copy is complete.
 
-    Rows are rebalanced on the partition column before the write: adaptive
-    execution cuts each year into chunks of the advisory partition size, so a
-    year gets a few well-sized files and one large year never lands in a single
-    task.
-    """
-    rows = df.hint("rebalance", partition_col)
-    write = lambda to: rows.write.partitionBy(partition_col).parquet(to)
-    _put_in_place(df.sparkSession, _staged(df.sparkSession, uri, write), uri)
-
-
-def replace_partition(df: DataFrame, uri: str, value: int, partition_col: str = "ano") -> None:
-    """Replace the folder of one partition value by the rows of ``df`` with it; without any, the folder goes.
-
-    All other partitions keep their files.
-    """
-    spark = df.sparkSession
-    rows = df.where(F.col(partition_col) == value).drop(partition_col)
-    folder = f"{uri.rstrip('/')}/{partition_col}={value}"
-    staging = _staged(spark, folder, lambda to: rows.hint("rebalance").write.parquet(to))
-    filled = not spark.read.schema(rows.schema).parquet(staging).isEmpty()
-    _put_in_place(spark, staging if filled else None, folder)
-
-
-def store_report(spark: SparkSession, lake: Lake, name: str, counts: dict[str, int]) -> None:
-    """Replace a job's audit report in the lake: one row with a column per count."""
-    schema = ", ".join(f"{measure} bigint" for measure in counts)
-    sink_overwrite(spark.createDataFrame([tuple(counts.values())], schema), lake.report(name))
-
-
-def scan_layer(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
-    """Read a stored Parquet table from a layer."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(uri)
-
-
-def scan_partitioned(spark: SparkSession, uri: str, columns: Sequence[str], schema: StructType) -> DataFrame:
-    """Read a year-partitioned table with its declared types and column order.
-
-    Partition discovery would infer the partition column's type and move it
-    last; passing the schema keeps it exact, and filters on it still prune
-    folders.
-    """
-    return spark.read.schema(schema).parquet(uri).select(*columns)
+def store_findings(spark: SparkSession, lake: Lake, job: str, findings: Mapping[tuple[str, str], int]) -> None:
+    """Replace a job's rows in the lake's findings table; keys are (table, finding)."""
+    rows = [(job, table, finding, int(value)) for (table, finding), value in findings.items()]
+    new = stage(spark.createDataFrame(rows, FINDINGS_SCHEMA), lake.findings, partition_by="job")
+    publish(spark, {lake.findings: with_partitions(current(spark, lake.findings), new, {f"job={job}"})})
 
 
 def ingest_snapshot(df: DataFrame, uri: str) -> int:
@@ -165,8 +64,8 @@ def ingest_snapshot(df: DataFrame, uri: str) -> int:
 
     Returns the number of rows landed, counted on the written copy.
     """
-    sink_overwrite(df, uri)
-    return df.sparkSession.read.parquet(uri).count()
+    replace_table(df, uri)
+    return read_table(df.sparkSession, uri).count()
 
 
 def ingest_manifest(

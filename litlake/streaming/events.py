@@ -8,12 +8,10 @@ segments were committed, so a restart neither loses nor repeats records.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DoubleType,
     FloatType,
@@ -105,66 +103,21 @@ def publish_events(df: DataFrame, key_col: str, log_uri: str, *, shards: int = 4
     return events
 
 
-def store_log_segments(log: DataFrame, uri: str, max_records: int) -> None:
-    """Store a captured log as segment files of at most ``max_records`` records.
-
-    Records are range-partitioned on (shard, sequence) so segments follow each
-    shard's order and a hot shard spreads over many tasks.
-    """
-    seq_order = [F.col("shard_id"), F.length("sequence_number"), F.col("sequence_number")]
-    (
-        log.repartitionByRange(*seq_order)
-        .sortWithinPartitions(*seq_order)
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", int(max_records))
-        .parquet(uri)
-    )
-
-
 def read_log_stream(
     spark: SparkSession,
     log_dir: str,
     *,
+    max_bytes_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
     schema: StructType = LOG_SCHEMA,
 ) -> DataFrame:
-    """The log at ``log_dir`` (a path, or a pattern of paths) as a stream, starting from its oldest segment."""
+    """The log at ``log_dir`` (a path, or a pattern of paths) as a stream, in the order in which its files arrived.
+
+    A micro-batch takes whole files, up to one of the two limits.
+    """
     reader = spark.readStream.schema(schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(log_dir)
-
-
-def start_landing(decoded: DataFrame, target: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
-    """Append a decoded stream to the Parquet table ``target``, tracked by ``checkpoint``."""
-    writer = decoded.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(target)
-
-
-def land_until_drained(decoded: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Land every record available now, then stop."""
-    query = start_landing(decoded, target, checkpoint)
-    query.awaitTermination()
-    return query
-
-
-def land_one_batch_then_stop(decoded: DataFrame, target: str, checkpoint: str, *, timeout_s: float = 600) -> int:
-    """Commit exactly one micro-batch with records, then stop; returns its size.
-
-    A long processing-time interval keeps the second batch from starting before
-    the stop.
-    """
-    query = start_landing(decoded, target, checkpoint, trigger={"processingTime": "1 hour"})
-    deadline = time.monotonic() + timeout_s
-    try:
-        while time.monotonic() < deadline:
-            if query.exception() is not None:
-                raise query.exception()
-            done = [p for p in query.recentProgress if p["numInputRows"] > 0]
-            if done:
-                return int(done[0]["numInputRows"])
-            time.sleep(0.2)
-        raise TimeoutError("no micro-batch committed in time")
-    finally:
-        query.stop()

@@ -1,4 +1,4 @@
-"""Stateful stream operators: running aggregates, counted landing, one row per key.
+"""Stateful stream operators: running aggregates and one row per key.
 
 Every operator writes micro-batch ``N`` into its own folder ``batch_id=N`` and
 replaces that folder when the batch is replayed, so a restart on the same
@@ -60,39 +60,6 @@ def read_running_aggregate(spark: SparkSession, target: str, keys: Sequence[str]
     return stored.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
 
-# --- landing with a count per micro-batch ----------------------------------------------------
-
-PROGRESS_SCHEMA = "num_input_rows bigint, running_total bigint"
-
-
-def start_counted_landing(
-    decoded: DataFrame, target: str, progress: str, checkpoint: str, *, trigger: dict | None = None
-) -> StreamingQuery:
-    """Land a stream in ``target`` and store each batch's records and running total in ``progress``.
-
-    A batch adds its count to the total of the batch before it, so no later
-    reader has to gather all batches in one place.
-    """
-    spark = decoded.sparkSession
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
-        count = spark.read.schema(batch.schema).parquet(_batch_folder(target, batch_id)).count()
-        before = 0
-        if batch_id > 0:
-            before = spark.read.schema(PROGRESS_SCHEMA).parquet(_batch_folder(progress, batch_id - 1)).first()["running_total"]
-        row = spark.createDataFrame([(count, before + count)], PROGRESS_SCHEMA)
-        row.write.mode("overwrite").parquet(_batch_folder(progress, batch_id))
-
-    return _start(decoded, land, checkpoint, "append", trigger)
-
-
-def read_progress(spark: SparkSession, progress: str) -> DataFrame:
-    """(batch_id, num_input_rows, running_total) of every batch that read records."""
-    rows = spark.read.schema(f"{PROGRESS_SCHEMA}, {BATCH_COL} bigint").parquet(progress)
-    return rows.where("num_input_rows > 0").select(BATCH_COL, "num_input_rows", "running_total")
-
-
 # --- one row per key -------------------------------------------------------------------------
 
 def _ranked_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, latest: bool) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 SOURCE_TABLES = (
     "dicionario", "uf", "meta_alfabetizacao_brasil", "meta_alfabetizacao_uf",
-    "diretorio_municipio", "municipio", "meta_alfabetizacao_municipio", "alunos", "alunos_eventos",
+    "diretorio_municipio", "municipio", "meta_alfabetizacao_municipio", "alunos", "alunos_eventos", "alunos_remessas",
 )
 
 

@@ -7,12 +7,12 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from litlake.operators.quality import DuplicateKeyError
 from litlake.plans import bronze, live
 from litlake.plans.bronze import BATCH_RECORDS, segmented_log_stream, source_log_stream
 from litlake.sources.catalog import read_source
 from litlake.sources.lake import Lake
-from litlake.streaming.events import decode_payloads
+from litlake.sources.tables import current, read_table
+from litlake.streaming.events import decode_payloads, read_log_stream
 from litlake.streaming.stateful import read_running_aggregate, run_to_end
 from tests.conftest import assert_same_rows, normalized
 
@@ -49,14 +49,36 @@ def test_running_counts_survive_a_restart(spark, sf001, tmp_path):
     assert_same_rows(got, live.STUDENTS_BY_STATE_SQL, sf001)
 
 
-def test_upsert_survives_a_restart(spark, sf001, tmp_path):
+def _students_merge(spark, source, directory, lake, **options):
+    return live.students_merge(spark, source, directory, lake.clean("alunos"), **options)
+
+
+def test_upsert_is_current_after_every_batch_and_survives_a_restart(spark, sf001, tmp_path):
     lake, log = _segments(spark, sf001, tmp_path)
-    query, staged = live.run_students_upsert(log, lake, trigger=ONE_BATCH)
-    _stop_after_first_batch(query)
-    query, _ = live.run_students_upsert(log, lake)
-    run_to_end(query)
-    live.publish_latest_arrivals(spark, staged, read_source(spark, sf001, "diretorio_municipio"), lake.clean("alunos"))
-    assert_same_rows(spark.read.parquet(lake.clean("alunos")), live.STUDENTS_UPSERT_SQL, sf001)
+    log = live.decoded_log(log)
+    directory = read_source(spark, sf001, "diretorio_municipio")
+    merge = _students_merge(spark, "log", directory, lake, buckets=4)
+    _stop_after_first_batch(merge.start(log, trigger=ONE_BATCH))
+    first = live.read_merged_students(spark, lake.clean("alunos"))
+    assert 0 < first.count() <= BATCH_RECORDS and first.count() == first.select("id_aluno", "ano").distinct().count()
+    for _ in range(2):
+        _students_merge(spark, "log", directory, lake, buckets=9).drain(log)
+        assert_same_rows(live.read_merged_students(spark, lake.clean("alunos")), live.STUDENTS_UPSERT_SQL, sf001)
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, sf0001, tmp_path):
+    lake = Lake.under(str(tmp_path))
+    directory = read_source(spark, sf0001, "diretorio_municipio")
+    events = read_source(spark, sf0001, "alunos_eventos")
+    log = str(tmp_path / "log")
+    events.write.parquet(log)
+    read = lambda: live.decoded_log(read_log_stream(spark, log))
+    _students_merge(spark, "log", directory, lake, buckets=8).drain(read())
+    before = set(current(spark, lake.clean("alunos")).folders)
+    events.limit(1).write.mode("append").parquet(log)
+    _students_merge(spark, "log", directory, lake, buckets=8).drain(read())
+    after = set(current(spark, lake.clean("alunos")).folders)
+    assert len(before) == len(after) == 8 and len(before & after) == 7
 
 
 def test_dedup_keeps_the_earliest_record_across_restarts(spark, sf001, tmp_path):
@@ -67,17 +89,17 @@ def test_dedup_keeps_the_earliest_record_across_restarts(spark, sf001, tmp_path)
     query, _ = live.run_dedup_landing(log, lake)
     run_to_end(query)
     live.publish_first_arrivals(spark, staged, str(tmp_path / "students"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "students")), live.DEDUP_STUDENTS_SQL, sf001)
+    assert_same_rows(read_table(spark, str(tmp_path / "students")), live.DEDUP_STUDENTS_SQL, sf001)
 
 
 def test_upsert_refuses_a_used_repeated_code(spark, sf0001, tmp_path):
     directory = read_source(spark, sf0001, "diretorio_municipio")
     used = decode_payloads(read_source(spark, sf0001, "alunos_eventos")).where("id_municipio IS NOT NULL").first()["id_municipio"]
     repeated = directory.unionByName(directory.where(F.col("id_municipio") == used))
-    query, staged = live.run_students_upsert(source_log_stream(spark, sf0001), Lake.under(str(tmp_path)))
-    run_to_end(query)
-    with pytest.raises(DuplicateKeyError):
-        live.publish_latest_arrivals(spark, staged, repeated, str(tmp_path / "students"))
+    lake = Lake.under(str(tmp_path))
+    with pytest.raises(Exception, match="repeat key"):
+        _students_merge(spark, "log", repeated, lake).drain(live.decoded_log(source_log_stream(spark, sf0001)))
+    assert current(spark, lake.clean("alunos")) is None
 
 
 STREAM_JOBS = {
@@ -97,6 +119,13 @@ def test_a_log_of_many_files_gives_the_same_rows(spark, sf0001, tmp_path, name):
     assert one and one == many
 
 
+@pytest.mark.parametrize("name", sorted(STREAM_JOBS))
+def test_a_second_run_in_one_lake_gives_the_same_rows(spark, sf0001, tmp_path, name):
+    lake = Lake.under(str(tmp_path))
+    first, second = (normalized(STREAM_JOBS[name](spark, sf0001, lake=lake).collect()) for _ in range(2))
+    assert first and first == second
+
+
 def test_watermarked_counts_hold_the_whole_log(spark, sf001):
     got = live.stream_windowed_counts_with_watermark(spark, sf001).collect()
     assert sum(r.records for r in got) == read_source(spark, sf001, "alunos_eventos").count()

@@ -11,7 +11,8 @@ from litlake.operators.quality import DuplicateKeyError, key_profile
 from litlake.plans import bronze, silver
 from litlake.plans.domain import STUDENT_KEY
 from litlake.sources.catalog import read_source
-from litlake.sources.lake import Lake, scan_layer
+from litlake.sources.lake import Lake
+from litlake.sources.tables import read_table
 from litlake.streaming.events import decode_payloads, publish_events
 from tests.conftest import duck, normalized
 
@@ -59,9 +60,9 @@ def test_clean_students_add_the_state(spark, sf0001, tmp_path):
     directory = read_source(spark, sf0001, "diretorio_municipio")
     lake = Lake.under(str(tmp_path))
     report = silver.promote_students(raw, directory, lake)
-    got = scan_layer(spark, lake.clean("alunos"))
+    got = read_table(spark, lake.clean("alunos"))
     assert got.columns == raw.columns + ["sigla_uf"]
     want = raw.join(directory.select("id_municipio", "sigla_uf"), "id_municipio", "left")
     assert got.count() == want.count() == report["rows"]
-    assert report["null_state_after_join"] == got.where(F.col("sigla_uf").isNull()).count()
+    assert report["rows_without_state"] == got.where(F.col("sigla_uf").isNull()).count()
     assert os.path.isdir(lake.clean("alunos"))

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from litlake.plans import bronze
 from litlake.sources.catalog import read_source
+from litlake.sources.lake import Lake
+from litlake.sources.tables import read_table
 from litlake.streaming.events import STUDENT_PAYLOAD_SCHEMA, decode_payloads, encode_rows
 from tests.conftest import normalized
 
@@ -70,3 +73,64 @@ def test_progress_report_laws(spark, sf001, batch_decoded):
     totals = [r["running_total"] for r in rows]
     assert totals == sorted(set(totals))
     assert totals[-1] == len(batch_decoded)
+
+
+LANDINGS = {
+    "plain": bronze.stream_students_to_bronze, "bounded": bronze.stream_bounded_batches,
+    "progress": bronze.stream_progress_report, "resumed": bronze.stream_resume_after_stop,
+    "reload": bronze.bronze_students_full_reload,
+}
+
+
+@pytest.fixture
+def growing_log(spark, sf0001, tmp_path):
+    """A copy of the log as a folder, a neighbour with a similar name, and a way to add ten records."""
+    log = read_source(spark, sf0001, "alunos_eventos")
+    folder = tmp_path / "alunos_eventos.parquet"
+    log.write.parquet(str(folder))
+    log.write.parquet(str(tmp_path / "alunos_eventos.parquet_old"))
+
+    def grow():
+        log.limit(10).write.mode("append").parquet(str(folder))
+
+    return str(tmp_path), log.count(), grow
+
+
+@pytest.mark.parametrize("first", sorted(LANDINGS))
+def test_landings_share_a_lasting_lake(spark, growing_log, first):
+    source, records, grow = growing_log
+    lake = Lake.under(f"{source}/lake")
+    landed = lambda: read_table(spark, bronze.raw_student_table(lake)).count()
+    for _ in range(2):
+        LANDINGS[first](spark, source, lake)
+        assert landed() == records
+    for name in ("reload", "plain"):
+        LANDINGS[name](spark, source, lake)
+        assert landed() == records
+    grow()
+    LANDINGS["plain"](spark, source, lake)
+    assert landed() == records + 10
+    LANDINGS[first](spark, source, lake)
+    assert landed() == records + 10
+    assert read_table(spark, bronze.raw_student_table(lake)).columns == STUDENT_PAYLOAD_SCHEMA.fieldNames()
+
+
+def test_a_malformed_payload_leaves_the_landed_table(spark, growing_log):
+    source, records, _ = growing_log
+    lake = Lake.under(f"{source}/lake")
+    bronze.stream_students_to_bronze(spark, source, lake)
+    # A made-up record that is not valid JSON.
+    broken = read_source(spark, source, "alunos_eventos").limit(1).withColumn("data", F.lit("{"))
+    broken.write.mode("append").parquet(f"{source}/alunos_eventos.parquet")
+    for landing in (bronze.stream_students_to_bronze, bronze.bronze_students_full_reload):
+        with pytest.raises(Exception):
+            landing(spark, source, lake)
+        assert read_table(spark, bronze.raw_student_table(lake)).count() == records
+
+
+def test_an_empty_log_gives_an_empty_table(spark, growing_log, tmp_path):
+    source, _, _ = growing_log
+    empty = tmp_path / "empty"
+    read_source(spark, source, "alunos_eventos").limit(0).write.parquet(str(empty / "alunos_eventos.parquet"))
+    for name in ("plain", "bounded", "resumed"):
+        assert LANDINGS[name](spark, str(empty), Lake.under(str(empty / name))).count() == 0
