@@ -217,18 +217,21 @@ def dictionary_code_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_match_flag(used, labelled, ["id_tabela", "nome_coluna", "code"], "labelled")
 
 
-def directory_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Longitude and latitude parsed from each directory row's centroid text, with a validity flag."""
-    directory = read_source(spark, source_dir, "diretorio_municipio")
+def with_coordinates(directory: DataFrame) -> DataFrame:
+    """Directory rows with lon and lat, parsed from the centroid text, and whether they are a valid point."""
     text = F.col("centroide")
     matches = text.rlike(POINT_PATTERN)
-    lon = F.when(matches, F.regexp_extract(text, POINT_PATTERN, 1).cast("double"))
-    lat = F.when(matches, F.regexp_extract(text, POINT_PATTERN, 2).cast("double"))
-    parsed = directory.select("id_municipio", lon.alias("lon"), lat.alias("lat"))
+    part = lambda group: F.when(matches, F.regexp_extract(text, POINT_PATTERN, group).cast("double"))
+    parsed = directory.withColumns({"lon": part(1), "lat": part(2)})
     valid = F.coalesce(F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90), F.lit(False))
     return parsed.withColumn("valid", valid)
 
 
+def directory_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longitude and latitude parsed from each directory row's centroid text, with a validity flag."""
+    return with_coordinates(read_source(spark, source_dir, "diretorio_municipio")).select("id_municipio", "lon", "lat", "valid")
+
+
 # Reference SQL (DuckDB dialect).
 def _key_sql(table: str, keys: tuple[str, ...], source: str | None = None) -> str:
     cols = ", ".join(keys)

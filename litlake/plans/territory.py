@@ -98,16 +98,19 @@ def network_rate_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     fails the query while it runs.
     """
     results = Sources(spark, source_dir).municipio
-    aggs, cols = [], []
+    aggs, cols, repeated = [], [], F.lit(False)
     for code in PIVOT_NETWORKS:
         is_code = F.col("rede") == code
         aggs += [
             F.max(F.when(is_code, nan_to_null(F.col("taxa_alfabetizacao")))).alias(f"__r{code}"),
             count_where(is_code).alias(f"__n{code}"),
         ]
-        guard = _fail_if(F.col(f"__n{code}") > 1, f"network code {code} repeats for one municipality and year")
-        cols.append(F.coalesce(guard.cast("double"), F.col(f"__r{code}")).alias(f"rate_{code}"))
-    return results.groupBy("ano", "id_municipio").agg(*aggs).select("ano", "id_municipio", *cols)
+        repeated = repeated | (F.col(f"__n{code}") > 1)
+        cols.append(F.col(f"__r{code}").alias(f"rate_{code}"))
+    # As a filter, the check acts whichever columns are read.
+    error = F.raise_error("a network code repeats for one municipality and year").cast("boolean")
+    rows = results.groupBy("ano", "id_municipio").agg(*aggs).where(F.when(repeated, error).otherwise(True))
+    return rows.select("ano", "id_municipio", *cols)
 
 
 def level_share_profile(spark: SparkSession, source_dir: str) -> DataFrame:
