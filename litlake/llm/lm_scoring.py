@@ -3,9 +3,10 @@
 A word pair seen c times is stored under each of the count levels up to c. A
 count is read back by asking for level 1, 2, 3 and so on until one is missing,
 so frequent pairs cost a few bits more and no pair itself is stored. The filter
-has a fixed size and is broadcast; it is cut into pages that are built by
-separate tasks, each keeping the most frequent pairs that fit. The others stay
-in a table with their counts and are looked up by a join.
+is broadcast. It grows with the training text up to the memory that a worker may
+give it, in pages that are built by separate tasks. Beyond that size each page keeps
+the most frequent pairs that fit. The others stay in a table with their counts and
+are looked up by a join.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from litlake.llm.frames import column, stored
 from litlake.llm.text import NOT_SPACE, TextSlice, mix, signed, split_words, text_slices
 from litlake.sources.catalog import read_source
 
-# The filter: 2**PAGE_COUNT_BITS pages of 2**PAGE_BITS bits, 32 MB in all.
-PAGE_COUNT_BITS = 10
+# The filter has pages of 2**PAGE_BITS bits, as many as the training tokens may need,
+# but at most 2**MOST_PAGES_BITS, which take 128 MB of every worker.
 PAGE_BITS = 18
+MOST_PAGES_BITS = 12
 # Bits set per stored level, and levels that a page takes: about 2% of absent levels seem present.
 PROBES = 5
 PAGE_LEVELS = (1 << PAGE_BITS) // 8
@@ -95,11 +97,15 @@ def _counter(order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return count
 
 
-def _probes(hashes: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def page_of(hashes: np.ndarray, pages_bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(1)) >> np.uint64(63 - pages_bits)
+
+
+def _probes(hashes: np.ndarray, level: int | np.ndarray, pages_bits: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first bit of the page, seed, step) for ``level`` of the n-grams; probe i is bit seed + i * step of the page."""
     seed = hashes * _PAIR + np.atleast_1d(level).astype(np.uint64) * END
     seed ^= seed >> np.uint64(31)
-    page = (hashes >> np.uint64(64 - PAGE_COUNT_BITS)) << np.uint64(PAGE_BITS)
+    page = page_of(hashes, pages_bits) << np.uint64(PAGE_BITS)
     return page, seed, (seed >> np.uint64(32)) | np.uint64(1)
 
 
@@ -185,29 +191,35 @@ class BigramModel:
                 break
             least = row["level"]
         frequent = words.where(F.lit(False) if least is None else level >= least).toArrow().sort_by("hash")
-        page = F.shiftrightunsigned("hash", 64 - PAGE_COUNT_BITS).cast("int")
+        # A pair takes no more levels than it has tokens.
+        pages_bits = min(max(-(-all_tokens // PAGE_LEVELS) - 1, 0).bit_length(), MOST_PAGES_BITS)
+        page = F.shiftrightunsigned(F.shiftrightunsigned("hash", 1), 63 - pages_bits).cast("int")
         # One shuffle by page serves the counts, the order within a page and the filter.
         counted = texts.mapInArrow(_counter(2), kind).withColumn("page", page)
         counted = counted.repartition("page").groupBy("page", "hash").agg(total)
         ordered = counted.sortWithinPartitions("page", F.desc("count"), "hash")
-        bits = np.zeros((1 << PAGE_COUNT_BITS, (1 << PAGE_BITS) // 8), dtype=np.uint8)
-        full = np.zeros(1 << PAGE_COUNT_BITS, dtype=bool)
+        bits = np.zeros((1 << pages_bits, (1 << PAGE_BITS) // 8), dtype=np.uint8)
+        full = np.zeros(1 << pages_bits, dtype=bool)
         built = stored(ordered.mapInArrow(_page_builder(PAGE_LEVELS), "page int, bits binary, hash long, count long"), "pair-filter")
-        pages = built.where("bits is not null").select("page", "bits", "count").toArrow()
-        for number, own, left_out in zip(pages.column("page").to_pylist(), pages.column("bits"), pages.column("count").to_pylist()):
-            bits[number] = np.frombuffer(own.as_buffer(), dtype=np.uint8)
-            full[number] = left_out > 0
+        # One partition of pages after the other reaches the driver, which holds the filter only once.
+        for row in built.where("bits is not null").select("page", "bits", "count").toLocalIterator():
+            bits[row["page"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+            full[row["page"]] = row["count"] > 0
         found = [frequent.column(c).to_numpy() for c in ("hash", "count")]
         model = cls(all_tokens, distinct, bits.reshape(-1), full, len(frequent) == distinct, *found)
         return model, words, built.where("hash is not null").select("hash", "count")
 
+    @property
+    def pages_bits(self) -> int:
+        return len(self.full).bit_length() - 1
+
     def count(self, hashes: np.ndarray) -> np.ndarray:
         """Counts of pairs as the filter knows them, to within their level."""
         level, left = np.zeros(len(hashes), dtype=np.int64), np.arange(len(hashes))
-        number = 0
+        number, pages_bits = 0, self.pages_bits
         while len(left):
             number += 1
-            page, seed, step = _probes(hashes.take(left), number)
+            page, seed, step = _probes(hashes.take(left), number, pages_bits)
             # Most pairs without this level fail at the first probe or two.
             for _ in range(PROBES):
                 at = page | (seed & _IN_PAGE)
@@ -253,7 +265,7 @@ def _scorer(model):
                 leading = np.where(distinct == END, 0.0, np.log10(1 + exact / PRIOR))
                 two, pair_place = np.unique(pairs(all_tokens), return_inverse=True)
                 count = m.count(two)
-                missing = (count == 0) & m.full[two >> np.uint64(64 - PAGE_COUNT_BITS)]
+                missing = (count == 0) & m.full[page_of(two, m.pages_bits)]
                 before, after = place[:-1], place[1:]
                 # No pair is more frequent than its first word, and none has a word that was never seen.
                 together = np.minimum(count[pair_place], np.where(settled, exact, np.inf)[before])
@@ -335,4 +347,4 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_source(spark, source_dir, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
     scores = score_texts(docs, ~held_out)
-    return scores.withColumn("held_out", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
