@@ -13,11 +13,13 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from litlake.sources.catalog import BATCH_SOURCES, STUDENT_EVENTS, read_source, source_path
 from litlake.sources.lake import Lake, ingest_manifest, ingest_snapshot
 from litlake.sources.tables import BATCH, read_table
 from litlake.streaming.events import (
+    LOG_SCHEMA,
     STUDENT_PAYLOAD_SCHEMA,
     decode_payloads,
     publish_events,
@@ -38,11 +40,11 @@ SAMPLE_STUDENTS = 3000
 LOG_SHARDS = 4
 
 
-def source_log_stream(spark: SparkSession, source_dir: str, log: str = STUDENT_EVENTS) -> DataFrame:
+def source_log_stream(spark: SparkSession, source_dir: str, log: str = STUDENT_EVENTS, schema: StructType = LOG_SCHEMA) -> DataFrame:
     """A captured log as a stream, whether it is stored as one file or as a folder of files."""
     # A stream source takes a folder or a pattern, and this pattern fits only the log itself.
     path = source_path(source_dir, log)
-    return read_log_stream(spark, f"{path[:-1]}[{path[-1]}]", max_bytes_per_trigger=BATCH_BYTES)
+    return read_log_stream(spark, f"{path[:-1]}[{path[-1]}]", max_bytes_per_trigger=BATCH_BYTES, schema=schema)
 
 
 def segmented_log_stream(spark: SparkSession, source_dir: str, lake: Lake, max_records: int) -> DataFrame:

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from litlake.functions.columns import count_where
 from litlake.operators.joins import enrich_unique
 from litlake.plans.bronze import raw_student_table, source_log_stream
 from litlake.plans.domain import STUDENT_KEY, Sources
 from litlake.plans.silver import add_state
-from litlake.sources.catalog import STUDENT_EVENTS, source_path
+from litlake.sources.catalog import STUDENT_DELIVERIES, STUDENT_EVENTS, source_path
 from litlake.sources.lake import Lake
 from litlake.sources.tables import read_table, replace_table
-from litlake.streaming.events import STUDENT_PAYLOAD_SCHEMA, decode_payloads
+from litlake.streaming.events import LOG_SCHEMA, STUDENT_PAYLOAD_SCHEMA, decode_payloads
 from litlake.streaming.merging import KeyedMerge, drop_merge_columns
 from litlake.streaming.stateful import (
     numeric_text_order,
@@ -161,6 +162,28 @@ def stream_windowed_counts_with_watermark(spark: SparkSession, source_dir: str,
     return read_running_aggregate(spark, target, WATERMARK_KEYS, ("records",))
 
 
+BATCH_KEYS = ("producer_batch",)
+BATCH_VALUES = ("records", "late", "first_sent", "last_arrival")
+DELIVERY_SCHEMA = StructType(LOG_SCHEMA.fields).add("batch_id", StringType()).add("sent_ts", TimestampType())
+
+
+def batch_lateness_counts(log: DataFrame) -> DataFrame:
+    """Streaming aggregate: records per producer batch and those that came more than 24 hours after they were sent."""
+    late = F.col("arrival_ts") > F.col("sent_ts") + F.expr("INTERVAL 24 HOURS")
+    return log.groupBy(F.col("batch_id").alias(*BATCH_KEYS)).agg(
+        F.count("*").cast("bigint").alias("records"), count_where(late).alias("late"),
+        F.min("sent_ts").alias("first_sent"), F.max("arrival_ts").alias("last_arrival"),
+    )
+
+
+def stream_batch_lateness(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """How many records of each producer batch came so late that a one-day watermark might drop them."""
+    target, checkpoint = _paths(lake or Lake.fresh(spark, "live-lateness"), "batch_lateness")
+    log = source_log_stream(spark, source_dir, STUDENT_DELIVERIES, DELIVERY_SCHEMA)
+    run_to_end(start_running_aggregate(batch_lateness_counts(log), target, checkpoint))
+    return read_running_aggregate(spark, target, BATCH_KEYS, BATCH_VALUES).withColumnRenamed("producer_batch", "batch_id")
+
+
 # --- one row per student ---------------------------------------------------------------------
 
 def run_dedup_landing(log: DataFrame, lake: Lake, *, trigger=None):
@@ -245,6 +268,12 @@ SELECT shard_id, date_trunc('hour', timezone('UTC', arrival_ts)) AS window_start
 FROM {DECODED_EVENTS_SQL} GROUP BY ALL
 """
 
+BATCH_LATENESS_SQL = """
+SELECT batch_id, count(*)::BIGINT AS records, count(*) FILTER (WHERE arrival_ts > sent_ts + INTERVAL 24 HOURS)::BIGINT AS late,
+       min(timezone('UTC', sent_ts)) AS first_sent, max(timezone('UTC', arrival_ts)) AS last_arrival
+FROM alunos_remessas GROUP BY batch_id
+"""
+
 _SEQ = "ltrim(sequence_number, '0')"
 _PAYLOAD = ", ".join(PAYLOAD_COLUMNS)
 
