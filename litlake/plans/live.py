@@ -164,7 +164,7 @@ def stream_windowed_counts_with_watermark(spark: SparkSession, source_dir: str,
 
 BATCH_KEYS = ("producer_batch",)
 BATCH_VALUES = ("records", "late", "first_sent", "last_arrival")
-DELIVERY_SCHEMA = StructType(LOG_SCHEMA.fields).add("batch_id", StringType()).add("sent_ts", TimestampType())
+DELIVERY_SCHEMA = StructType([*LOG_SCHEMA.fields]).add("batch_id", StringType()).add("sent_ts", TimestampType())
 
 
 def batch_lateness_counts(log: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def read_commit(spark: SparkSession, uri: str, commit: Commit) -> DataFrame:
     """The rows that a commit, current or not, makes up, in the column order in which they were written."""
     if not commit.folders:
         return spark.createDataFrame([], commit.schema)
-    schema = StructType(commit.schema.fields).add(VERSION, StringType())
+    schema = StructType([*commit.schema.fields]).add(VERSION, StringType())
     if commit.last_batch is not None:
         schema = schema.add(BATCH, LongType())
     root = uri.rstrip("/")

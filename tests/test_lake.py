@@ -11,6 +11,7 @@ from litlake.sources.tables import (
     MissingTableError,
     current,
     publish,
+    read_commit,
     read_table,
     replace_partition,
     replace_table,
@@ -30,6 +31,8 @@ def test_a_table_is_replaced_whole_and_may_read_itself(spark, tmp_path):
     replace_table(spark.range(5), uri)
     replace_table(read_table(spark, uri).where("id > 2"), uri)
     assert values(spark, uri) == [(3,), (4,)]
+    commit = current(spark, uri)
+    assert [read_commit(spark, uri, commit).columns for _ in range(2)] == [["id"], ["id"]] and commit.schema.names == ["id"] and len(commit.schema.fields) == 1
     replace_table(spark.range(0), uri)
     assert values(spark, uri) == []
 
