@@ -11,12 +11,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litlake.session import fresh_workspace
 from litlake.sources.catalog import BATCH_SOURCES, SourceTable, read_source
-from litlake.sources.tables import publish, read_table, replace_table, stage, current, with_partitions
-
-FINDINGS_SCHEMA = "job string, table_name string, finding string, value bigint"
+from litlake.sources.tables import current, publish, read_table, replace_table, stage, with_partitions
 
 
 @dataclass(frozen=True)
@@ -54,8 +53,13 @@ class Lake:
 
 def store_findings(spark: SparkSession, lake: Lake, job: str, findings: Mapping[tuple[str, str], int]) -> None:
     """Replace a job's rows in the lake's findings table; keys are (table, finding)."""
-    rows = [(job, table, finding, int(value)) for (table, finding), value in findings.items()]
-    new = stage(spark.createDataFrame(rows, FINDINGS_SCHEMA), lake.findings, partition_by="job")
+    # A few literals in one task: the report costs no more than a small file.
+    rows = [
+        F.struct(F.lit(job).alias("job"), F.lit(table).alias("table_name"), F.lit(finding).alias("finding"), F.lit(int(value)).cast("bigint").alias("value"))
+        for (table, finding), value in findings.items()
+    ]
+    found = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+    new = stage(found, lake.findings, partition_by="job", rebalance=False)
     publish(spark, {lake.findings: with_partitions(current(spark, lake.findings), new, {f"job={job}"})})
 
 

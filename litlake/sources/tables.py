@@ -159,13 +159,13 @@ def discard(spark: SparkSession, uri: str, version: str) -> None:
         fs.delete(folder, True)
 
 
-def stage(df: DataFrame, uri: str, *, partition_by: str | None = None, notes: Mapping[str, str] | None = None) -> Commit:
+def stage(df: DataFrame, uri: str, *, partition_by: str | None = None, rebalance: bool = True) -> Commit:
     """Write ``df`` as a new version of the table at ``uri``, to be published or discarded.
 
     The plan may read the table itself. A failing write leaves no files. Before a
     partitioned write, adaptive execution cuts each partition into chunks of the
     advisory size, so that it gets a few well-sized files and no task holds a large
-    partition alone.
+    partition alone. A table of a few rows needs no ``rebalance``.
     """
     spark, root, version = df.sparkSession, uri.rstrip("/"), new_version()
     try:
@@ -173,12 +173,13 @@ def stage(df: DataFrame, uri: str, *, partition_by: str | None = None, notes: Ma
             df.write.parquet(f"{root}/{version}")
             folders = [version]
         else:
-            df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(f"{root}/{version}")
+            rows = df.hint("rebalance", partition_by) if rebalance else df
+            rows.write.partitionBy(partition_by).parquet(f"{root}/{version}")
             folders = [f"{version}/{name}" for name in child_names(spark, f"{root}/{version}") if name.startswith(f"{partition_by}=")]
     except Exception:
         discard(spark, root, version)
         raise
-    return Commit(df.schema, tuple(sorted(folders)), notes=notes or {})
+    return Commit(df.schema, tuple(sorted(folders)))
 
 
 def with_partitions(old: Commit | None, new: Commit, replaced: Collection[str]) -> Commit:
