@@ -7,6 +7,7 @@ present rules, appends them, and joins the findings back to every path.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -19,8 +20,6 @@ from litlake.session import fresh_workspace
 from litlake.sources.catalog import read_source
 from litlake.sources.tables import child_names
 
-# Change this with any change to RULES: contents are then scanned again.
-RULES_VERSION = "1"
 # (kind, pattern, group whose length counts, least length), in the order in which equal starts are listed.
 RULES = (
     (
@@ -32,6 +31,8 @@ RULES = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
     ("private_key", r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY-----", 0, 1),
 )
+# Any change to the rules changes their version, and contents are then scanned again.
+RULES_VERSION = f"v{hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]}"
 FINDINGS = "array<struct<kind:string,start:int,end:int>>"
 
 

@@ -25,8 +25,8 @@ RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
-# A host name has 63 characters at most; longer words are not looked up.
-LONGEST_WORD = 24
+# The parts of a host name have 63 characters at most, and so have the words in them.
+LONGEST_WORD = 63
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 

@@ -284,6 +284,14 @@ def test_close_licences_are_told_apart(spark):
     assert found == {**{name: [name] for name in notices}, "both": ["GPL-2.0", "GPL-3.0"]}
 
 
+def test_names_may_hold_words_as_long_as_a_host_part(spark):
+    long = "pneumonoultramicroscopicsilicovolcanoconiosis"
+    texts = spark.createDataFrame([(f"the {long} news and the {long}",)], "text string")
+    names = spark.createDataFrame([(f"the{long}news",), ("newsthe",)], "name string")
+    found = {r["name"]: r["words"] for r in url_filter.segment_names(names, texts).collect()}
+    assert found == {f"the{long}news": ["the", long, "news"], "newsthe": ["news", "the"]}
+
+
 def test_address_rules_and_names(spark):
     page = "<p>red car red car blue boat boat</p>"
     urls = [
