@@ -48,7 +48,7 @@ def decoded_log(log: DataFrame) -> DataFrame:
     return decode_payloads(log, keep=_LOG_COLUMNS)
 
 
-def _arrival_order() -> list:
+def arrival_order() -> list:
     return [F.col("arrival_ts"), *numeric_text_order(F.col("sequence_number")), F.col("shard_id")]
 
 
@@ -188,12 +188,12 @@ def stream_batch_lateness(spark: SparkSession, source_dir: str, lake: Lake | Non
 
 def run_dedup_landing(log: DataFrame, lake: Lake, *, trigger=None):
     staged, checkpoint = _paths(lake, "students_dedup")
-    return start_key_staging(decoded_log(log), STUDENT_KEY, _arrival_order(), staged, checkpoint, trigger=trigger), staged
+    return start_key_staging(decoded_log(log), STUDENT_KEY, arrival_order(), staged, checkpoint, trigger=trigger), staged
 
 
 def publish_first_arrivals(spark: SparkSession, staged: str, target: str) -> None:
     """Replace the table ``target`` by the earliest record of each student and year."""
-    replace_table(read_winners(spark, staged, STUDENT_KEY, _arrival_order(), PAYLOAD_COLUMNS), target)
+    replace_table(read_winners(spark, staged, STUDENT_KEY, arrival_order(), PAYLOAD_COLUMNS), target)
 
 
 def stream_dedup_students(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -213,7 +213,7 @@ def students_merge(spark: SparkSession, source: str, directory: DataFrame, uri:
     so a used one stops the job and leaves the table as it was.
     """
     return KeyedMerge(
-        spark, uri, source, STUDENT_KEY, _arrival_order(), PAYLOAD_COLUMNS,
+        spark, uri, source, STUDENT_KEY, arrival_order(), PAYLOAD_COLUMNS,
         prepare=lambda rows: enrich_unique(rows, directory, "id_municipio", ["sigla_uf"]), **options,
     )
 

@@ -94,6 +94,21 @@ class KeyedMerge:
         self.finish()
 
 
+def replaced_rows(spark: SparkSession, uri: str, before: Commit, after: Commit, keys: Sequence[str]) -> int:
+    """How many rows of the merged table ``before`` gave way to a greater record in ``after``.
+
+    Only the buckets that were rewritten in between are read.
+    """
+    old, new = (
+        read_commit(spark, uri, Commit(own.schema, tuple(f for f in own.folders if f not in other.folders)))
+        for own, other in ((before, after), (after, before))
+    )
+    same = F.lit(True)
+    for key in keys:
+        same = same & old[key].eqNullSafe(new[key])
+    return old.join(new, same & (old[BUCKET] == new[BUCKET]) & (old[ORDER] < new[ORDER]), "left_semi").count()
+
+
 def drop_merge_columns(rows: DataFrame) -> DataFrame:
     """The merged table as its users know it."""
     return rows.drop(BUCKET, ORDER)
