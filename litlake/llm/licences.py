@@ -15,6 +15,21 @@ from litlake.sources.catalog import read_source
 
 DICE = 0.8
 
+_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+    "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS {}BE LIABLE FOR ANY CLAIM, "
+    "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
+    "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction"
+)
+_MIT_CONDITIONS = (
+    ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+    "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright "
+    "notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+)
 _BSD_OPENING = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
 )
@@ -27,32 +42,94 @@ _BSD_NAMES = (
     "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
     "from this software without specific prior written permission. "
 )
-
-# Licence names with the wordings that grant them. Licences that share an opening have the conditions that tell them apart as well.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    *((f"{short}-{version}", f"This work is licensed under the GNU {name} General Public License, version {version.removesuffix('.0')}.")
-      for short, name, version in (("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3.0"), ("AGPL", "Affero", "3.0"))),
-    *((short, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} General "
-              "Public License as published by the Free Software Foundation") for short, name in (("LGPL", "Lesser"), ("AGPL", "Affero"))),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"),
+_ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies. "
+_ISC_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES '
+    "OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR "
+    "ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS "
+    "ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
+_ZLIB = (
+    "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+    "arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial "
+    "applications, and to alter it and redistribute it freely, subject to the following restrictions"
+)
+_PUBLIC_DOMAIN = (
+    "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+    "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."
+)
+_APACHE = "Licensed under the Apache License, Version 2.0"
+_APACHE_REST = (
+    ' (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at '
+    "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the "
+    'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'
+)
+_MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+
+# Licence names with whole texts, or for long licences their standard notices.
+TEXTS = (
+    ("MIT", _MIT_GRANT),
+    ("MIT", _MIT_GRANT + _MIT_CONDITIONS + _WARRANTY.format("OR COPYRIGHT HOLDERS ")),
+    ("Apache-2.0", _APACHE),
+    ("Apache-2.0", f"{_APACHE}; you may not use this file except in compliance with the License."),
+    ("Apache-2.0", _APACHE + _APACHE_REST),
     ("BSD", _BSD_OPENING),
     ("BSD-2-Clause", _BSD_OPENING + _BSD_SOURCE_BINARY),
     ("BSD-3-Clause", _BSD_OPENING + _BSD_SOURCE_BINARY + _BSD_NAMES),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.")
-      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("ISC", _ISC_GRANT),
+    ("ISC", _ISC_GRANT + _ISC_CONDITION + _ISC_WARRANTY),
+    ("0BSD", f"{_ISC_GRANT}. {_ISC_WARRANTY}"),
+    ("Zlib", _ZLIB),
+    ("Unlicense", _PUBLIC_DOMAIN),
+    ("MPL-2.0", _MPL),
+    ("MPL-2.0", f"{_MPL} If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    *((f"EPL-{version}", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+       f"{mark}{version}") for version, mark in (("1.0", "v"), ("2.0", ""))),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 )
+# The GNU licences by version.
+GNU = (
+    ("GPL", "General", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")), ("LGPL", "Library General", ("2.0",)),
+    ("AGPL", "Affero General", ("3.0",)),
+)
+# Licences that a line such as "License: MIT" names, with how people write them.
+NAMES = (
+    ("MIT", "MIT"), ("ISC", "ISC"), ("BSD", "BSD"), ("0BSD", "0BSD"), ("Zlib", "zlib"), ("Unlicense", "Unlicense"), ("CC0-1.0", "CC0 1.0"),
+    ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"), ("Apache-2.0", "Apache 2.0"), ("MPL-2.0", "MPL 2.0"),
+    ("EPL-1.0", "EPL 1.0"), ("EPL-2.0", "EPL 2.0"), ("GPL-2.0", "GPL 2.0"), ("GPL-3.0", "GPL 3.0"), ("GPL-2.0", "GPLv2"), ("GPL-3.0", "GPLv3"),
+    ("LGPL-2.1", "LGPL 2.1"), ("LGPL-3.0", "LGPL 3.0"), ("AGPL-3.0", "AGPL 3.0"),
+)
+TITLES = (
+    ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache License, Version 2.0"), ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"), ("EPL-1.0", "Eclipse Public License 1.0"), ("EPL-2.0", "Eclipse Public License 2.0"),
+)
+
+
+def gnu_notices(short: str, name: str, version: str) -> list[tuple[str, str]]:
+    """The usual wordings that put a work under one version of a GNU licence."""
+    number, licence = version.removesuffix(".0"), f"GNU {name} Public License"
+    program = "This {} is free software: you can redistribute it and/or modify it under the terms of "
+    texts = [f"{licence}, version {number}", f"{licence} v{version}", f"This work is licensed under the {licence}, version {number}."]
+    for subject in ("program", "library"):
+        opening = program.format(subject)
+        texts += [
+            f"{opening}the {licence} as published by the Free Software Foundation, either version {number} of the License, or (at your option) any later version.",
+            f"{opening}the {licence} version {number} as published by the Free Software Foundation.",
+        ]
+    return [(f"{short}-{version}", text) for text in texts]
+
+
+TEMPLATES = (
+    *TEXTS, *TITLES,
+    *(notice for short, name, versions in GNU for version in versions for notice in gnu_notices(short, name, version)),
+    *((short, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+       "License as published by the Free Software Foundation") for short, name, _ in GNU),
+    *((licence, wording.format(name)) for licence, name in NAMES
+      for wording in ("License: {}", "{} License", "Licensed under the {} License", "Released under the {} License", "SPDX-License-Identifier: {}")),
+    *((f"CC-{kind}-{version}", wording.format(f"CC {kind} {version}")) for wording in ("Licensed under {}.", "License: {}")
+      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+)
 
 
 def _bigrams(part: TextSlice):
@@ -130,8 +207,8 @@ def find_licences(
 
     Texts and templates are reduced to lower-case words. A passage matches a
     template if the Dice coefficient of their sets of word bigrams is ``dice`` or
-    more; of overlapping passages the best fit counts. Returns the ``keep`` columns, ``licence`` (the best match, null if
-    there is none) and ``licences`` (each with its coefficient and word range,
+    more; of overlapping passages the best fit counts. Returns the ``keep`` columns,
+    ``licence`` (the best match, null if there is none) and ``licences`` (each with its coefficient and word range,
     the best first; equal ones by name). A null text has none. Documents are
     read once and never shuffled.
     """
