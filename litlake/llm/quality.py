@@ -13,32 +13,56 @@ from litlake.sources.catalog import read_source
 # White space that parts words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r" \t\n\x0B\f\r"
 SYMBOLS = "[#*$%&|<>]"
-# Very common words of English, French, German and Spanish prose.
+# Scripts whose words are not parted by spaces.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+# Letters of all scripts but the Latin one.
+OTHER_SCRIPT = r"[\p{L}&&[^\p{IsLatin}]]"
+# Very common words: English, French, German, Spanish, Portuguese, Italian, Dutch, Polish, Czech,
+# Swedish and Danish, Romanian, Hungarian, Turkish, Finnish, Indonesian, Vietnamese and Swahili prose.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "with", "as", "on", "be", "was", "by", "are",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "que", "pour", "dans", "est", "sur", "par", "en",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "ein", "eine", "nicht", "auf", "im", "dem",
     "el", "los", "las", "y", "del", "una", "con", "por", "para", "se", "no", "es", "al", "lo",
+    "o", "os", "do", "da", "em", "um", "uma", "não", "com",
+    "il", "di", "che", "per", "non", "sono", "della",
+    "het", "een", "van", "niet", "dat", "op",
+    "i", "w", "z", "na", "nie", "jest", "że",
+    "v", "je", "že", "ale",
+    "och", "att", "som", "det", "av", "og", "til", "er", "på",
+    "și", "în", "nu", "cu", "este",
+    "az", "és", "hogy", "nem",
+    "ve", "bir", "bu", "için",
+    "ja", "on", "ei", "että",
+    "yang", "dan", "dengan", "ini",
+    "và", "của", "là", "có",
+    "ya", "wa", "na", "kwa",
 )
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Reject a text whose ``metric`` lies outside ``least`` to ``most``, if it has ``from_words`` words or more."""
+    """Reject a text whose ``metric`` lies outside ``least`` to ``most``.
+
+    The rule is asked of texts with ``from_words`` words or more, and only if ``share``, a
+    column, is at most half where it is named.
+    """
 
     metric: str
     least: float | None = None
     most: float | None = None
     from_words: int = 0
+    share: str | None = None
 
 
-# Natural prose of any length passes all of these. Stop words are only asked
-# of longer texts, since a short clean text may have none.
+# Natural prose of any length passes all of these. Stop words are only asked of
+# longer texts, since a short clean text may have none, and of Latin script, which
+# the list is for. Word lengths say nothing where spaces do not part words.
 RULES = (
-    Rule("mean_word_chars", least=2.0, most=25.0),
+    Rule("mean_word_chars", least=2.0, most=25.0, share="unspaced_share"),
     Rule("symbols_per_word", most=0.3),
     Rule("exclamations_per_word", most=0.5),
-    Rule("stop_word_share", least=0.01, from_words=100),
+    Rule("stop_word_share", least=0.01, from_words=100, share="other_script_share"),
     Rule("duplicate_line_share", most=0.5),
 )
 
@@ -65,6 +89,12 @@ def _repeat_words(df: DataFrame, hashes: str, window: int) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long")))
 
 
+def _count_rare(text: str, pattern: str) -> Column:
+    """Characters that fit ``pattern``, which no ASCII character does: most texts need no search."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, 0).otherwise(F.regexp_count(text, F.lit(pattern))).cast("long")
+
+
 def compile_rules(rules: tuple[Rule, ...]) -> Column:
     """One boolean: true where every rule of the table passes."""
     passed = F.lit(True)
@@ -75,7 +105,10 @@ def compile_rules(rules: tuple[Rule, ...]) -> Column:
             inside = inside & (value >= rule.least)
         if rule.most is not None:
             inside = inside & (value <= rule.most)
-        passed = passed & ((F.col("n_words") < rule.from_words) | inside)
+        exempt = F.col("n_words") < rule.from_words
+        if rule.share:
+            exempt = exempt | (F.col(rule.share) > 0.5)
+        passed = passed & (exempt | inside)
     return passed
 
 
@@ -111,6 +144,8 @@ def judge_quality(
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit("!")).cast("long").alias("n_exclamations"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        _count_rare("text", UNSPACED).alias("n_unspaced"),
+        _count_rare("text", OTHER_SCRIPT).alias("n_other_script"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
     )
@@ -121,6 +156,8 @@ def judge_quality(
         "symbols_per_word": F.col("n_symbols") / per_word,
         "exclamations_per_word": F.col("n_exclamations") / per_word,
         "stop_word_share": F.col("n_stop_words") / per_word,
+        "unspaced_share": F.col("n_unspaced") / F.greatest(F.col("word_chars"), F.lit(1)),
+        "other_script_share": F.col("n_other_script") / F.greatest(F.col("word_chars"), F.lit(1)),
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
     })
     few_or_repeated = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
