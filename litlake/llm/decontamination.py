@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm.frames import column, free_name, where_once
+from litlake.llm.frames import column, free_name, stored, where_once
 from litlake.llm.text import LETTERS_DIGITS, TextSlice, Words, split_words, text_slices, window_hashes
 from litlake.sources.catalog import read_source
 
@@ -25,6 +25,8 @@ GRAM = 5
 WINDOW = SPAN - GRAM + 1
 # Benchmark text that one pass over the documents holds in memory; more text takes more passes.
 BLOCK_BYTES = 16 << 20
+# Blocks that a task holds at once. After these the findings so far are stored.
+BLOCKS_AT_ONCE = 4
 # Matched (document word, item word) pairs that a task extends at a time.
 PAIRS_AT_ONCE = 1 << 18
 
@@ -209,6 +211,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, keep: tuple[str, ...] =
     A null text has no words. A null item id reads as an empty one, and equal
     ids count once. Documents are read once per benchmark block and never
     shuffled, so repeated rows and common passages cost no more than others.
+    A task holds few blocks at a time, however large the benchmark is.
     """
     spark = docs.sparkSession
     kept = F.struct(*[column(c).alias(f"keep_{i}") for i, c in enumerate(keep)])
@@ -217,8 +220,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, keep: tuple[str, ...] =
         kept.alias("row"), column("text").cast("string").alias("text"), F.lit(0).cast("long").alias("n_words"),
         nothing(SPANS).alias("spans"), nothing("array<string>").alias("items"),
     )
+    held: list = []
     for block in benchmark_blocks(benchmark, block_bytes):
-        df = df.mapInArrow(_scanner(spark.sparkContext.broadcast(block)), df.schema)
+        if len(held) == BLOCKS_AT_ONCE:
+            df = stored(df, "benchmark-leaks")
+            while held:
+                held.pop().unpersist()
+        held.append(spark.sparkContext.broadcast(block))
+        df = df.mapInArrow(_scanner(held[-1]), df.schema)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     df = df.select("row", "n_words", hit.alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"), "spans")
     return df.select(
