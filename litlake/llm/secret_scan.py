@@ -93,9 +93,13 @@ def _listed(findings: F.Column) -> F.Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
 
-def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Secrets in every document, with counts and a digest of the three basic kinds."""
-    found = scan_versions(read_source(spark, source_dir, "documents"), fresh_workspace(spark, "secret-ledger"))
+def document_secrets(spark: SparkSession, source_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document, with counts and a digest of the three basic kinds.
+
+    With a lasting ``ledger`` a run scans only the texts that no earlier run has seen;
+    without one it starts anew.
+    """
+    found = scan_versions(read_source(spark, source_dir, "documents"), ledger or fresh_workspace(spark, "secret-ledger"))
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     basic = F.filter("findings", lambda f: f["kind"].isin("assign", "access", "hex"))
     return found.select(
