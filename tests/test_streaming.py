@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from litlake.plans import bronze
 from litlake.sources.catalog import read_source
 from litlake.sources.lake import Lake
-from litlake.sources.tables import read_table
-from litlake.streaming.events import STUDENT_PAYLOAD_SCHEMA, decode_payloads, encode_rows
+from litlake.sources.tables import publish, read_table
+from litlake.streaming import landing as landings
+from litlake.streaming.events import STUDENT_PAYLOAD_SCHEMA, decode_payloads, encode_rows, read_log_stream
 from tests.conftest import normalized
 
 
@@ -134,3 +135,39 @@ def test_an_empty_log_gives_an_empty_table(spark, growing_log, tmp_path):
     read_source(spark, source, "alunos_eventos").limit(0).write.parquet(str(empty / "alunos_eventos.parquet"))
     for name in ("plain", "bounded", "resumed"):
         assert LANDINGS[name](spark, str(empty), Lake.under(str(empty / name))).count() == 0
+
+
+def test_streams_landed_side_by_side_go_on_after_a_failure(spark, sf0001, tmp_path, monkeypatch):
+    log = read_source(spark, sf0001, "alunos_eventos").limit(60)
+    for part in "ab":
+        log.repartition(3).write.parquet(str(tmp_path / part))
+    uri, progress = str(tmp_path / "table"), str(tmp_path / "progress")
+
+    def land():
+        landing = landings.Landing(spark, uri, "log", STUDENT_PAYLOAD_SCHEMA, progress=progress)
+        landing.drain(*[decode_payloads(read_log_stream(spark, str(tmp_path / part), max_files_per_trigger=1)) for part in "ab"])
+        return sorted(landings.read_progress(spark, progress, landing).collect())
+
+    commits = []
+
+    def publish_once(*args, **options):
+        commits.append(1)
+        if len(commits) > 1:
+            raise OSError("made up: the storage is gone")
+        return publish(*args, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(landings, "publish", publish_once)
+        with pytest.raises(Exception):
+            land()
+    for _ in range(2):
+        rows = land()
+        assert [r["batch_id"] for r in rows] == list(range(6))
+        assert rows[-1]["running_total"] == sum(r["num_input_rows"] for r in rows) == 120
+    assert normalized(read_table(spark, uri).collect()) == normalized(decode_payloads(log.union(log)).collect())
+
+
+def test_small_batches_are_dealt_to_all_streams(spark, sf001, tmp_path):
+    streams = bronze.segmented_log_streams(spark, sf001, Lake.under(str(tmp_path)), 500, 4)
+    files = [len(list(tmp_path.glob(f"**/stream={i}/*.parquet"))) for i in range(len(streams))]
+    assert min(files) > 0 and max(files) - min(files) <= 2
