@@ -173,15 +173,11 @@ def _rarest(common, similarity: float):
     return rarest
 
 
-def _later_candidates(texts: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): pairs for the texts that a band's centres left outside its main group.
+def _shared_rarest(texts: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of the texts that a band's centres left outside its main group.
 
-    Every similar pair shares one of the rarest shingles of either text. Where few
-    texts have such a shingle, each meets all others. Where many do, each meets
-    the shingle's two centres, from different groups: the texts of like size that
-    have the fewest rarer shingles. A text that resembles any other one there
-    resembles these at least as much, unless the two share something rarer, and then they
-    meet in that. So the pairs grow with the texts, not with the square of a group.
+    Every similar pair shares one of the rarest shingles of either text, so pairs that
+    have not met share a row's ``gram`` here. ``texts`` counts the rows of a gram.
     """
     members = texts.join(roots, "id").select("id", "root", F.explode("bands").alias("band"))
     groups = members.groupBy("band", "root").agg(F.count("*").alias("texts"))
@@ -198,15 +194,32 @@ def _later_candidates(texts: DataFrame, roots: DataFrame, sets: DataFrame, simil
     kind = "id long, root long, left_out boolean, gram int, size long, place long, leads boolean"
     rarest = stored(members.mapInArrow(_rarest(texts.sparkSession.sparkContext.broadcast(common), similarity), kind), "rare-shingles")
     shared = rarest.groupBy("gram").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("texts"))
-    rarest = stored(rarest.join(shared.where("x <> y").select("gram", "texts"), "gram"), "shared-shingles")
+    return stored(rarest.join(shared.where("x <> y").select("gram", "texts"), "gram"), "shared-shingles")
+
+
+def _may_link(similarity: float) -> Column:
+    """Whether rows a and b of one shingle, the rarest that they share, leave enough for a link of two groups."""
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    enough = rest >= similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    return (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.left_out") | F.col("b.left_out")) & enough
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+
+
+def _later_candidates(rarest: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): the likeliest pairs of texts with a rare shingle in common.
 
-    a, b = F.col("a.size"), F.col("b.size")
-    rest = F.least(a - F.col("a.place"), b - F.col("b.place"))
-    enough = rest >= similarity / (1 + similarity) * (a + b) - 1e-6
-    may_link = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.left_out") | F.col("b.left_out")) & enough
-    pair = [F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")]
+    Where few texts have such a shingle, each meets all others. Where many do, each
+    meets the shingle's two centres, from different groups: the texts of like size that
+    have the fewest rarer shingles. A text that resembles any other one there
+    mostly resembles these as much. So nearly all groups are joined by pairs that
+    grow with the texts, and ``_last_candidates`` finds the rest.
+    """
+    may_link = _may_link(similarity)
     few = rarest.where(F.col("texts") <= MET_IN_FULL)
-    in_full = few.where("leads").alias("a").join(few.alias("b"), may_link & (a <= b)).select(*pair)
+    in_full = few.where("leads").alias("a").join(few.alias("b"), may_link & (F.col("a.size") <= F.col("b.size")))
 
     # Sizes of a pair are in one class or in neighbouring ones; each text meets its own and the next one.
     size_class = F.floor(F.log("size") / -np.log(similarity)).alias("class")
@@ -216,8 +229,22 @@ def _later_candidates(texts: DataFrame, roots: DataFrame, sets: DataFrame, simil
     own = many.join(first.select("gram", "class", F.col("centre.root").alias("taken")), ["gram", "class"]).where("root <> taken")
     centres = first.union(own.groupBy("gram", "class").agg(least)).select("gram", "class", "centre.*")
     meets = many.withColumn("class", F.explode(F.array("class", F.col("class") + 1)))
-    with_centres = meets.alias("a").join(centres.alias("b"), may_link & (F.col("a.class") == F.col("b.class"))).select(*pair)
-    return in_full.union(with_centres).distinct()
+    with_centres = meets.alias("a").join(centres.alias("b"), may_link & (F.col("a.class") == F.col("b.class")))
+    return _pairs(in_full).union(_pairs(with_centres)).distinct()
+
+
+def _last_candidates(rarest: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): all pairs of different groups that may still be linked by a shingle of many texts.
+
+    ``roots`` are the groups joined so far. Only texts outside a shingle's largest
+    group look for partners, so a large group costs no pairs within itself.
+    """
+    many = rarest.where(F.col("texts") > MET_IN_FULL).drop("root", "texts").join(roots, "id")
+    groups = many.groupBy("gram", "root").agg(F.count("*").alias("texts"))
+    main = groups.groupBy("gram").agg(F.max_by("root", F.struct("texts", "root")).alias("main"), F.count("*").alias("groups"))
+    many = stored(many.join(main.where("groups > 1").select("gram", "main"), "gram"), "divided-shingles")
+    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
+    return _pairs(many.where("root <> main").alias("a").join(many.alias("b"), _may_link(similarity) & once)).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -263,9 +290,13 @@ def group_near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY) ->
     )
     more = _confirmed(open_pairs, sets, similarity)
     roots = connected_components(roots.toDF("a", "b").union(more))
-    every_root = distinct.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
-    late = _confirmed(_later_candidates(distinct.select("id", "bands"), every_root, sets, similarity), sets, similarity)
+    every_root = lambda: distinct.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
+    rarest = _shared_rarest(distinct.select("id", "bands"), every_root(), sets, similarity)
+    late = _confirmed(_later_candidates(rarest, similarity), sets, similarity)
     roots = connected_components(roots.toDF("a", "b").union(late))
+    last = stored(_confirmed(_last_candidates(rarest, every_root(), similarity), sets, similarity), "last-links")
+    if not last.isEmpty():
+        roots = connected_components(roots.toDF("a", "b").union(last))
 
     labelled = distinct.select("key", "id").join(roots, "id", "left").select("key", F.coalesce("root", "id").alias("root"))
     named_docs = with_words.select("doc_id", "key").join(labelled, "key")

@@ -137,6 +137,24 @@ def test_copies_with_a_repeated_passage(spark):
     assert [found[100 + k]["group_id"] for k in range(80)] == list(range(80))
 
 
+
+def test_links_that_share_only_common_shingles_are_all_found(spark):
+    # Made-up sets of shingles: each shingle is in most texts, and every second text is like the one before.
+    draw, sets = np.random.default_rng(7), []
+    for _ in range(40):
+        grams = [int(g) for g in draw.permutation(30)]
+        sets += [grams[:20], grams[1:21]]
+    texts = spark.createDataFrame([(i, [1]) for i in range(len(sets))], "id long, bands array<long>")
+    roots = texts.selectExpr("id", "id AS root")
+    grams = spark.createDataFrame(list(enumerate(sets)), "id long, grams array<int>")
+    rarest = near_duplicates._shared_rarest(texts, roots, grams, 0.8)
+    alike = lambda a, b: len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})
+    links = {(a, b) for b in range(len(sets)) for a in range(b) if alike(a, b)}
+    pairs = lambda found: {(row["a"], row["b"]) for row in found.collect()}
+    assert links - pairs(near_duplicates._later_candidates(rarest, 0.8)), "the centres alone lose links here"
+    assert links <= pairs(near_duplicates._last_candidates(rarest, roots, 0.8))
+
+
 def test_components_of_chain_and_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     roots = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
