neighbour_gap: count near places by blocks instead of pair by pair

Symptom: the cost of the neighbour search grew with the square of the number of municipalities in an area.
Evidence: with ten times the rows, the grid join gave 7,890,780 rows instead of 80,652, each after a trigonometric distance; every point was shuffled to 27 cubes.
Fix: a point goes to 8 wider cubes and meets blocks of at most 64 near points. A block wholly within reach counts by its sums; only blocks at the edge are opened and checked with the exact distance.
Effect: at 1 GB of input CPU 822 -> 330 s, shuffle 1.27 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 388 -> 218 MB; at 6 GB of input CPU 15272 -> 3943 s, shuffle 8.28 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 296 -> 87 s, peak JVM execution memory of a task 438 -> 302 MB; with hot keys, at 1 GB of input CPU 582 -> 372 s, shuffle 1.27 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 388 -> 218 MB.

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from itertools import product
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from litlake.functions.columns import nan_to_null
 from litlake.operators.joins import enrich_unique
@@ -12,6 +18,10 @@ from litlake.plans.profiling import with_coordinates
 
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOUR_KM = 100.0
+AXES = ("x", "y", "z")
+# A cube of the grid is cut into so many parts along each side, and the points of a part into blocks of at most so many.
+PARTS_A_SIDE = 8
+BLOCK_POINTS = 64
 
 
 def great_circle_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
@@ -21,35 +31,72 @@ def great_circle_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def _cells(side_km: float) -> list[Column]:
-    """The cube of a grid through the Earth in which a point lies.
+def _in_space() -> list[Column]:
+    """Where a point lies, in kilometres from the centre of the Earth."""
+    lon, lat = F.radians("lon"), F.radians("lat")
+    places = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return [(EARTH_RADIUS_KM * place).alias(axis) for axis, place in zip(AXES, places)]
+
+
+def _blocks(placed: DataFrame, group: str, name: str, value: str, cube_km: float) -> DataFrame:
+    """The points in blocks of near ones, each with its sums and a ball that holds it.
 
-    Two points at most ``side_km`` apart on the ground are no farther apart along any axis,
-    so they lie in the same or in touching cubes, near the poles and the date line too.
+    A block lies in one part of a cube of the grid. Its size is bounded, also where many points share one place.
     """
-    lon, lat = F.radians("lon"), F.radians("lat")
-    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor(EARTH_RADIUS_KM * axis / side_km).cast("int") for axis in axes]
+    part_km = cube_km / PARTS_A_SIDE
+    part = [group, *[f"part_{axis}" for axis in AXES]]
+    parted = placed.select("*", *[F.floor(F.col(axis) / part_km).alias(f"part_{axis}") for axis in AXES])
+    rank = F.row_number().over(Window.partitionBy(*part).orderBy("lon", "lat", name))
+    x, y, z = ((F.max(axis) - F.min(axis)) / 2 for axis in AXES)
+    blocks = parted.withColumn("block", F.floor((rank - 1) / BLOCK_POINTS)).groupBy(*part, "block").agg(
+        F.collect_list(F.struct(name, value, "lon", "lat")).alias("members"),
+        F.count("*").alias("points"), F.count(value).alias("valued"), F.sum(value).alias("total"),
+        F.min(name).alias("first_name"), F.max(name).alias("last_name"),
+        *[((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES],
+        # A millimetre more makes up for rounding.
+        (F.sqrt(x * x + y * y + z * z) + 1e-6).alias("radius"),
+    )
+    return blocks.select("*", *[F.floor(F.col(f"part_{axis}") / PARTS_A_SIDE).alias(f"cube_{axis}") for axis in AXES])
 
 
 def neighbour_means(points: DataFrame, group: str, name: str, value: str, within_km: float) -> DataFrame:
     """Per (``group``, ``name``), the number of other points of the group within a distance, and their mean ``value``.
 
-    A grid join: each point goes to the 27 cubes around it and meets only the points there.
-    Means are summed up in the joining tasks, so pairs of points are never shuffled. A point
-    without neighbours is left out.
+    Rows of one name must share one place. A point without neighbours is left out.
+
+    A grid join: the cubes are a little wider than twice the distance, so all that is near a
+    point lies in eight of them. There it meets blocks of points. A block that is near as a
+    whole counts by its sums, and only one at the edge is opened. So where points lie
+    close together, the work grows much less than the number of pairs.
     """
-    cube = F.struct(*[c.alias(axis) for c, axis in zip(_cells(within_km), "xyz")])
-    steps = F.array(*[F.struct(*[F.lit(d).alias(a) for d, a in zip((x, y, z), "xyz")]) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
-    placed = points.select(group, name, value, "lon", "lat", cube.alias("cube"))
+    placed = points.where(F.col(name).isNotNull()).select(group, name, value, "lon", "lat", *_in_space())
+    cube_km = 2.01 * within_km
+    steps = F.array(*[F.struct(*[F.lit(d).alias(axis) for d, axis in zip(step, AXES)]) for step in product((0, 1), repeat=3)])
     around = placed.withColumn("step", F.explode(steps)).select(
-        F.col(group).alias("g"), F.col(name).alias("n"), F.col("lon").alias("x"), F.col("lat").alias("y"),
-        F.struct(*[(F.col(f"cube.{a}") + F.col(f"step.{a}")).alias(a) for a in "xyz"]).alias("near"),
+        group, name, "lon", "lat", *AXES,
+        *[(F.floor(F.col(axis) / cube_km - 0.5) + F.col(f"step.{axis}")).alias(f"cube_{axis}") for axis in AXES],
+    )
+    a, b = around.alias("a"), _blocks(placed, group, name, value, cube_km).alias("b")
+    same_cube = reduce(and_, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (group, *[f"cube_{axis}" for axis in AXES])])
+
+    # Distances straight through the Earth are quick to compute and decide all but the edge.
+    x, y, z = (F.col(f"a.{axis}") - F.col(f"b.{axis}") for axis in AXES)
+    away, radius = F.sqrt(x * x + y * y + z * z), F.col("b.radius")
+    reach = 2 * EARTH_RADIUS_KM * math.sin(min(within_km / EARTH_RADIUS_KM, math.pi) / 2)
+    may_hold_itself = (away <= radius) & F.col(f"a.{name}").between(F.col("first_name"), F.col("last_name"))
+    opened = (away + radius > reach) | may_hold_itself
+    met = a.join(b, same_cube & (away <= reach + radius)).select(
+        F.col(f"a.{group}").alias("g"), F.col(f"a.{name}").alias("n"), F.col("a.lon").alias("x"), F.col("a.lat").alias("y"),
+        "points", "valued", "total", F.explode_outer(F.when(opened, F.col("members"))).alias("one"),
     )
-    close = great_circle_km(F.col("x"), F.col("y"), F.col("lon"), F.col("lat")) <= within_km
-    pairs = around.join(placed, (F.col("g") == F.col(group)) & (F.col("near") == F.col("cube")) & (F.col("n") != F.col(name)) & close)
-    return pairs.groupBy(F.col("g").alias(group), F.col("n").alias(name)).agg(
-        F.count("*").alias("neighbours"), F.avg(value).alias("neighbour_mean")
+    whole, one = F.col("one").isNull(), F.col("one").getField
+    close = great_circle_km(F.col("x"), F.col("y"), one("lon"), one("lat")) <= within_km
+    return met.where(whole | ((F.col("n") != one(name)) & close)).groupBy(F.col("g").alias(group), F.col("n").alias(name)).agg(
+        F.sum(F.when(whole, F.col("points")).otherwise(1)).alias("neighbours"),
+        F.try_divide(
+            F.sum(F.when(whole, F.col("total")).otherwise(one(value))),
+            F.sum(F.when(whole, F.col("valued")).otherwise(one(value).isNotNull().cast("int"))),
+        ).alias("neighbour_mean"),
     )
 
 

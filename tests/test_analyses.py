@@ -33,6 +33,47 @@ def test_neighbours_near_cube_edges_poles_and_the_date_line(spark):
         assert count == len(rates) and mean == pytest.approx(sum(rates) / len(rates))
 
 
+def test_neighbours_where_points_crowd(spark):
+    """Many points in reach of each other, some at one place, repeated, without a name or without a value."""
+    spread = [(f"s{i}", 2024, -47.0 + (i * 37 % 101) / 40, -15.0 + (i * 53 % 97) / 40, i * 0.25) for i in range(300)]
+    shared = [(f"c{i}", 2024, -46.0, -14.0, i * 0.5) for i in range(150)]
+    odd = [*spread[:2], shared[0], (None, 2024, -46.0, -14.0, 1.0), ("unrated", 2024, -46.0, -14.0, None), ("alone", 2024, 10.0, 50.0, 1.0), ("a", None, -46.0, -14.0, 1.0)]
+    frame = spark.createDataFrame(spread + shared + odd, "name string, ano long, lon double, lat double, rate double")
+    means = neighbour_means(frame, "ano", "name", "rate", 100.0)
+    found = {(r["ano"], r["name"]): (r["neighbours"], r["neighbour_mean"]) for r in means.collect()}
+
+    a, b = frame.alias("a"), frame.alias("b")
+    close = great_circle_km(F.col("a.lon"), F.col("a.lat"), F.col("b.lon"), F.col("b.lat")) <= 100.0
+    pairs = a.join(b, (F.col("a.ano") == F.col("b.ano")) & (F.col("a.name") != F.col("b.name")) & close)
+    expected = pairs.groupBy("a.ano", "a.name").agg(F.count("*"), F.avg("b.rate")).collect()
+    assert found == {(ano, name): (count, pytest.approx(mean)) for ano, name, count, mean in expected}
+    assert len(found) == 451
+
+
+def _rows_met(frame) -> int:
+    """The most rows that a join or an opened array gave when the frame was last collected."""
+    most, plans = 0, [frame._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            plans.append(plan.plan())
+        elif name.endswith("Join") or name == "Generate":
+            most = max(most, plan.metrics().apply("numOutputRows").value())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return most
+
+
+def test_neighbours_at_one_place_are_summed_up_not_paired(spark):
+    count = 1500
+    rows = spark.range(count).select(F.lit(2024).alias("ano"), F.format_string("%06d", "id").alias("name"), F.lit(1.0).alias("lon"), F.lit(2.0).alias("lat"), F.lit(3.0).alias("rate"))
+    means = neighbour_means(rows, "ano", "name", "rate", 100.0)
+    assert {(r["neighbours"], r["neighbour_mean"]) for r in means.collect()} == {(count - 1, 3.0)}
+    assert 0 < _rows_met(means) < count * count / 10
+
+
 def test_distance_is_that_of_the_sphere(spark):
     quarter = spark.range(1).select(great_circle_km(F.lit(0.0), F.lit(0.0), F.lit(90.0), F.lit(0.0)).alias("km")).first()["km"]
     assert quarter == pytest.approx(6371 * math.pi / 2)
