silver_students_upsert: write the first merged records in one pass

Symptom: a merge kept each batch in memory and went over it twice, first to list the buckets it touches and then to write them, even when the table was still empty.
Evidence: the plan held 2 scans of the cached batch and 10 exchanges for one write.
Fix: the first batch of a table has no earlier rows to meet, so it is now written directly. Later batches are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 418 s, shuffle 2.08 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 0.82 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 252 -> 336 MB; at 6 GB of input CPU 1775 -> 1468 s, shuffle 18.05 -> 18.22 GB, spill 0.00 -> 0.00 GB, read 21.52 -> 4.92 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 439 -> 344 s, shuffle 2.08 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 0.82 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 252 -> 336 MB.

@@ -50,24 +50,27 @@ class KeyedMerge:
         best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(ORDER)).alias("best")
         return rows.groupBy(*self.keys).agg(best).select(*self.keys, *[F.col(f"best.`{c}`") for c in others])
 
+    def _with_earlier(self, new: DataFrame) -> Commit:
+        """The table with ``new`` rows merged into the buckets that they fall into."""
+        new = new.persist()
+        try:
+            touched = {f"{BUCKET}={row[0]}" for row in new.select(BUCKET).distinct().collect()}
+            old = [folder for folder in self.commit.folders if folder.split("/")[1] in touched]
+            kept = read_commit(self.spark, self.uri, Commit(self.commit.schema, tuple(old)))
+            staged = stage(self._latest(kept.unionByName(new)).select(new.columns), self.uri, partition_by=BUCKET)
+        finally:
+            new.unpersist()
+        return with_partitions(self.commit, staged, touched)
+
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= int(self.notes["batch"]):
             return
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(int(self.notes["buckets"]))).alias(BUCKET)
         new = self._latest(batch.select(*self.columns, F.struct(*self.order).alias(ORDER)))
-        new = self.prepare(new).select("*", bucket).persist()
-        try:
-            touched = {f"{BUCKET}={row[0]}" for row in new.select(BUCKET).distinct().collect()}
-            merged = new
-            if self.commit is not None:
-                old = [folder for folder in self.commit.folders if folder.split("/")[1] in touched]
-                kept = read_commit(self.spark, self.uri, Commit(self.commit.schema, tuple(old)))
-                merged = self._latest(kept.unionByName(new)).select(new.columns)
-            staged = stage(merged, self.uri, partition_by=BUCKET)
-        finally:
-            new.unpersist()
+        new = self.prepare(new).select("*", bucket)
+        # The first records have nothing to meet, so they are written as they come.
+        merged_commit = stage(new, self.uri, partition_by=BUCKET) if self.commit is None else self._with_earlier(new)
         self.notes["batch"] = str(batch_id)
-        merged_commit = with_partitions(self.commit, staged, touched)
         self.commit = Commit(merged_commit.schema, merged_commit.folders, notes=dict(self.notes))
         if not self.hidden:
             publish(self.spark, {self.uri: self.commit})

@@ -12,6 +12,7 @@ from litlake.plans.bronze import BATCH_RECORDS, segmented_log_stream, source_log
 from litlake.sources.catalog import read_source
 from litlake.sources.lake import Lake
 from litlake.sources.tables import current, read_table
+from litlake.streaming import merging
 from litlake.streaming.events import decode_payloads, read_log_stream
 from litlake.streaming.stateful import read_running_aggregate, run_to_end
 from tests.conftest import assert_same_rows, normalized
@@ -81,6 +82,21 @@ def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, sf0001, tmp_path):
     assert len(before) == len(after) == 8 and len(before & after) == 7
 
 
+def test_first_records_are_written_without_a_copy_in_memory(spark, sf0001, tmp_path, monkeypatch):
+    written = []
+
+    def stage(rows, *args, **options):
+        written.append(rows._jdf.queryExecution().withCachedData().toString())
+        return merging_stage(rows, *args, **options)
+
+    merging_stage = merging.stage
+    monkeypatch.setattr(merging, "stage", stage)
+    lake, directory = Lake.under(str(tmp_path)), read_source(spark, sf0001, "diretorio_municipio")
+    _students_merge(spark, "log", directory, lake).drain(live.decoded_log(source_log_stream(spark, sf0001)))
+    assert len(written) == 1 and "InMemoryRelation" not in written[0]
+    assert_same_rows(live.read_merged_students(spark, lake.clean("alunos")), live.STUDENTS_UPSERT_SQL, sf0001)
+
+
 def test_dedup_keeps_the_earliest_record_across_restarts(spark, sf001, tmp_path):
     # The segments follow the shards, not the arrival times, so later batches hold earlier records.
     lake, log = _segments(spark, sf001, tmp_path)
