student_lake_deliveries: report a delivery without rereading its tables

Symptom: after each delivery the raw table was read to count it, and the old and the new clean table were joined to count replaced students.
Evidence: on 0.05 GB the job read 11,272,296 rows and shuffled 817 MB; by query, the two joins took 161 MB of that.
Fix: the raw count comes from the landing's own commit. Merged rows now keep the number of the micro-batch they came with (merge_batch), so the replaced rows are the old rows less those that stayed. Tables merged earlier go on without a rebuild.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1051 -> 949 s, shuffle 7.29 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 5.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 226 MB; at 6 GB of input CPU 3944 -> 3925 s, shuffle 49.71 -> 40.49 GB, spill 0.00 -> 0.00 GB, read 46.67 -> 30.99 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 1040 -> 952 s, shuffle 7.29 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 5.35 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 226 MB.

@@ -65,7 +65,9 @@ def replace_municipal_results(delivered: DataFrame, lake: Lake) -> DataFrame:
 
 
 def _student_counts(spark: SparkSession, lake: Lake) -> tuple[int, int]:
-    return read_table(spark, raw_student_table(lake)).count(), read_table(spark, lake.clean("alunos")).count()
+    """The rows of the raw student table, as its landing counted them, and of the clean one."""
+    raw = current(spark, raw_student_table(lake))
+    return int(raw.notes["rows"]), read_table(spark, lake.clean("alunos")).count()
 
 
 def deliver_students(spark: SparkSession, source_dir: str, directory: DataFrame, lake: Lake, run: str) -> DataFrame:

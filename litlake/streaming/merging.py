@@ -18,6 +18,8 @@ from litlake.sources.tables import Commit, current, new_version, publish, read_c
 
 BUCKET = "bucket"
 ORDER = "merge_order"
+# The micro-batch that a row came with; null in rows of tables that were merged before this was kept.
+ARRIVED = "merge_batch"
 
 
 class KeyedMerge:
@@ -44,10 +46,10 @@ class KeyedMerge:
             "merged from": source, "buckets": str(buckets), "checkpoint": new_version(), "batch": "-1",
         }
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        """One row per key, that of the greatest order; ties are equal records."""
+    def _latest(self, rows: DataFrame, *ranks: Column) -> DataFrame:
+        """One row per key, that of the greatest order, then the greatest ``ranks``; ties are equal records."""
         others = [c for c in rows.columns if c not in self.keys]
-        best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(ORDER)).alias("best")
+        best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.struct(ORDER, *ranks)).alias("best")
         return rows.groupBy(*self.keys).agg(best).select(*self.keys, *[F.col(f"best.`{c}`") for c in others])
 
     def _with_earlier(self, new: DataFrame) -> Commit:
@@ -57,7 +59,9 @@ class KeyedMerge:
             touched = {f"{BUCKET}={row[0]}" for row in new.select(BUCKET).distinct().collect()}
             old = [folder for folder in self.commit.folders if folder.split("/")[1] in touched]
             kept = read_commit(self.spark, self.uri, Commit(self.commit.schema, tuple(old)))
-            staged = stage(self._latest(kept.unionByName(new)).select(new.columns), self.uri, partition_by=BUCKET)
+            # A record that came again does not replace its first copy.
+            merged = self._latest(kept.unionByName(new, allowMissingColumns=True), -F.coalesce(ARRIVED, F.lit(0)))
+            staged = stage(merged.select(new.columns), self.uri, partition_by=BUCKET)
         finally:
             new.unpersist()
         return with_partitions(self.commit, staged, touched)
@@ -67,7 +71,7 @@ class KeyedMerge:
             return
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(int(self.notes["buckets"]))).alias(BUCKET)
         new = self._latest(batch.select(*self.columns, F.struct(*self.order).alias(ORDER)))
-        new = self.prepare(new).select("*", bucket)
+        new = self.prepare(new).select("*", bucket, F.lit(batch_id).cast("bigint").alias(ARRIVED))
         # The first records have nothing to meet, so they are written as they come.
         merged_commit = stage(new, self.uri, partition_by=BUCKET) if self.commit is None else self._with_earlier(new)
         self.notes["batch"] = str(batch_id)
@@ -102,10 +106,15 @@ def replaced_rows(spark: SparkSession, uri: str, before: Commit, after: Commit,
 
     Only the buckets that were rewritten in between are read.
     """
+    if before.folders == after.folders:
+        return 0
     old, new = (
         read_commit(spark, uri, Commit(own.schema, tuple(f for f in own.folders if f not in other.folders)))
         for own, other in ((before, after), (after, before))
     )
+    if before.notes.get("checkpoint") == after.notes["checkpoint"]:
+        # The same merge went on: a row of the old table either stayed or was replaced.
+        return old.count() - new.where(F.coalesce(ARRIVED, F.lit(0)) <= int(before.notes["batch"])).count()
     same = F.lit(True)
     for key in keys:
         same = same & old[key].eqNullSafe(new[key])
@@ -114,4 +123,4 @@ def replaced_rows(spark: SparkSession, uri: str, before: Commit, after: Commit,
 
 def drop_merge_columns(rows: DataFrame) -> DataFrame:
     """The merged table as its users know it."""
-    return rows.drop(BUCKET, ORDER)
+    return rows.drop(BUCKET, ORDER, ARRIVED)

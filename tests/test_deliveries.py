@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from litlake.operators.changes import table_changes
-from litlake.plans import bronze, live
+from litlake.plans import bronze, delivery, live
 from litlake.plans.delivery import deliver_students, reload_students, replace_municipal_results
 from litlake.plans.quarantine import QUARANTINE, checked_payloads, promote_sound_students
 from litlake.sources.catalog import BATCH_SOURCES, read_source
 from litlake.sources.lake import Lake
-from litlake.sources.tables import commit_number, current, read_table, replace_table
-from litlake.streaming.events import LOG_SCHEMA
+from litlake.sources.tables import commit_number, current, publish, read_table, replace_table, stage
+from litlake.streaming.events import LOG_SCHEMA, read_log_stream
+from litlake.streaming.merging import KeyedMerge, replaced_rows
 from tests.conftest import assert_same_rows, normalized
 
 NAN = float("nan")
@@ -68,6 +70,39 @@ def test_deliveries_and_a_reload_add_up_to_one_run(spark, sf0001, tmp_path):
     assert normalized(read_table(spark, bronze.raw_student_table(lake)).collect()) == whole
 
 
+@pytest.mark.parametrize("earlier_layout", [False, True])
+def test_replaced_rows_are_counted_without_joining_the_tables(spark, tmp_path, monkeypatch, earlier_layout):
+    uri, log, schema = str(tmp_path / "table"), str(tmp_path / "log"), "k string, at long, v string"
+
+    def merge(*batches):
+        for batch in batches:
+            spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(log)
+        stream = read_log_stream(spark, log, schema=schema, max_files_per_trigger=1)
+        KeyedMerge(spark, uri, log, ["k"], [F.col("at")], ["k", "at", "v"], buckets=2).drain(stream)
+        return current(spark, uri)
+
+    before = merge([("a", 1, "a1"), ("b", 5, "b5"), ("c", 1, "c1"), (None, 1, "n1"), ("d", 1, "d1")])
+    if earlier_layout:
+        old = stage(read_table(spark, uri).drop("merge_batch"), uri, partition_by="bucket")
+        publish(spark, {uri: replace(old, notes=before.notes)})
+        before = current(spark, uri)
+    # Replaced twice; too old; sent again; replaced without a key; new and then replaced.
+    after = merge([("a", 2, "a2"), ("b", 4, "b4"), ("c", 1, "c1"), (None, 2, "n2"), ("e", 1, "e1")], [("a", 3, "a3"), ("e", 2, "e2")])
+    monkeypatch.setattr(type(spark.range(0)), "join", None)
+    assert replaced_rows(spark, uri, before, after, ["k"]) == 2
+    assert replaced_rows(spark, uri, after, after, ["k"]) == 0
+    rows = {(r.k, r.v) for r in read_table(spark, uri).collect()}
+    assert rows == {("a", "a3"), ("b", "b5"), ("c", "c1"), (None, "n2"), ("d", "d1"), ("e", "e2")}
+
+
+def test_a_delivery_reports_the_raw_rows_without_reading_them(spark, sf0001, tmp_path, monkeypatch):
+    lake, directory, opened = Lake.under(str(tmp_path)), read_source(spark, sf0001, "diretorio_municipio"), []
+    monkeypatch.setattr(delivery, "read_table", lambda session, uri: opened.append(uri) or read_table(session, uri))
+    report = deliver_students(spark, sf0001, directory, lake, "first").first()
+    assert opened == [lake.clean("alunos")]
+    assert report.raw_rows == read_table(spark, bronze.raw_student_table(lake)).count()
+
+
 # Payloads made up for the test, and whether they are one object with values of the declared kinds.
 PAYLOADS = {
     '{"ano": 2024, "id_aluno": "a", "proficiencia": NaN}': True,
